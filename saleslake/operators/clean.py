@@ -132,7 +132,8 @@ def clean_sales(raw: DataFrame, first: Sequence[str] = (), keep: Sequence[str] =
     """The whole cleaning rule over raw text rows (unfinished uploads must already be skipped).
 
     `first` puts columns ahead of the survivor order (a stream uses arrival time);
-    `keep` carries extra columns of the surviving raw row (for example `channel`).
+    `keep` carries extra columns of the surviving raw row (for example `channel`,
+    trimmed, with empty text as NULL).
     """
     df = _standardized(raw)
     df = drop_null_keys(df)
@@ -140,6 +141,8 @@ def clean_sales(raw: DataFrame, first: Sequence[str] = (), keep: Sequence[str] =
     df = nullify_non_positive(df)
     df = dedup_by_key(df, first=first)
     df = add_date_parts(df)
+    if "channel" in keep:
+        df = df.withColumn("channel", F.nullif(F.col("channel"), F.lit("")))
     return df.select(*CLEAN_COLUMNS, *[c for c in keep if c not in CLEAN_COLUMNS])
 
 
@@ -184,3 +187,55 @@ def quarantine_rejects(raw: DataFrame) -> DataFrame:
     return marked.filter(F.col("reason").isNotNull()).select(
         *[F.col(f"_raw_{i}").alias(c) for i, c in enumerate(raw_cols)], "reason"
     )
+
+
+# The cleaning rule stated in SQL over `raw_transactions`: one row per surviving
+# transaction, the clean columns plus the trimmed channel and arrival time.
+CLEANED_RAW_SQL = r"""
+WITH trimmed AS (
+  SELECT trim(transaction_id) AS transaction_id,
+         CASE WHEN regexp_full_match(trim(date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN TRY_CAST(trim(date) AS DATE) END AS date,
+         trim(customer_id) AS customer_id, trim(gender) AS gender,
+         CASE WHEN regexp_full_match(trim(age), '-?[0-9]+') THEN TRY_CAST(trim(age) AS INTEGER) END AS age,
+         trim(product_category) AS product_category,
+         CASE WHEN regexp_full_match(trim(quantity), '-?[0-9]+')
+              THEN TRY_CAST(trim(quantity) AS INTEGER) END AS quantity,
+         CASE WHEN regexp_full_match(trim(price_per_unit), '-?[0-9]+(\.[0-9]+)?')
+              THEN TRY_CAST(trim(price_per_unit) AS DECIMAL(10,2)) END AS price_per_unit,
+         trim(total_amount) AS total_text,
+         trim(channel) AS channel, arrived_at, file_name
+  FROM raw_transactions
+  WHERE NOT (file_name LIKE '%.tmp' OR file_name LIKE '%.log' OR file_name LIKE '%$folder$')
+    AND arrived_at > {since}
+), kept AS (
+  SELECT * FROM trimmed
+  WHERE transaction_id IS NOT NULL AND date IS NOT NULL AND customer_id IS NOT NULL
+    AND product_category IS NOT NULL AND total_text IS NOT NULL
+), typed AS (
+  SELECT transaction_id, date, customer_id, gender, age, product_category,
+         CASE WHEN quantity > 0 THEN quantity END AS quantity,
+         CASE WHEN price_per_unit > 0 THEN price_per_unit END AS price_per_unit,
+         CASE WHEN t > 0 THEN t END AS total_amount,
+         channel, arrived_at, file_name
+  FROM (SELECT *, CASE WHEN regexp_full_match(total_text, '-?[0-9]+(\.[0-9]+)?')
+                       THEN TRY_CAST(total_text AS DECIMAL(10,2)) END AS t FROM kept)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {first}
+           date NULLS LAST, customer_id NULLS LAST, product_category NULLS LAST,
+           total_amount NULLS LAST, quantity NULLS LAST, price_per_unit NULLS LAST,
+           gender NULLS LAST, age NULLS LAST, channel NULLS LAST, arrived_at NULLS LAST,
+           file_name NULLS LAST) AS rn
+  FROM typed
+)
+SELECT transaction_id, date, customer_id, gender, age, product_category, quantity,
+       price_per_unit, total_amount, CAST(year(date) AS INTEGER) AS year,
+       CAST(month(date) AS INTEGER) AS month, CAST(day(date) AS INTEGER) AS day,
+       nullif(channel, '') AS channel, arrived_at
+FROM ranked WHERE rn = 1
+"""
+
+
+def cleaned_raw_sql(since: str = "TIMESTAMP '1900-01-01 00:00:00'", first: str = "") -> str:
+    """The cleaning rule's SQL for rows arrived after `since`, `first` prefixing the survivor order."""
+    return CLEANED_RAW_SQL.replace("{since}", since).replace("{first}", first)

@@ -96,12 +96,8 @@ def crawl_raw_files(files: DataFrame) -> DataFrame:
 
 def read_raw_csv_files(spark: SparkSession, path: str, columns: Sequence[str] = RAW_TEXT_COLUMNS) -> DataFrame:
     """Read a landing folder of CSV files with differing headers (any depth), aligned by name."""
-    files = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .text(path)
-        .select(F.col("value").alias("content"), F.col("_metadata.file_path").alias("file_name"))
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
+        F.col("value").alias("content"), F.col("_metadata.file_path").alias("file_name")
     )
     return parse_csv_files(files, columns=columns)
 

@@ -58,7 +58,7 @@ def topic_pipeline(features: int = 1 << 14, smoothing: float = 1.0) -> Pipeline:
     return Pipeline(
         stages=[
             StringIndexer(inputCol="topic", outputCol="label", handleInvalid="keep"),
-            SQLTransformer(statement="SELECT *, lower(trim(request_text)) AS _text FROM __THIS__"),
+            SQLTransformer(statement="SELECT *, lower(trim(coalesce(request_text, ''))) AS _text FROM __THIS__"),
             RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^\p{L}\p{N}]+", minTokenLength=1),
             NGram(n=2, inputCol="_words", outputCol="_pairs"),
             SQLTransformer(statement=_concept_sql()),

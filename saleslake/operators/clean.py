@@ -179,7 +179,13 @@ def quarantine_rejects(raw: DataFrame) -> DataFrame:
     )
     marked = marked.withColumn("_key_reason", _reject_reason(marked))
     marked = nullify_non_positive(conform_types(marked))
-    w = Window.partitionBy(F.col("_key_reason").isNull(), "transaction_id").orderBy(*survivor_order(marked))
+    # Only rows that pass the key check compete for survival; rows already rejected are
+    # spread by a hash of their values instead of all landing in one (NULL id) group.
+    passes = F.col("_key_reason").isNull()
+    group = F.when(passes, F.col("transaction_id")).otherwise(
+        F.xxhash64(*[F.col(f"_raw_{i}") for i in range(len(raw_cols))]).cast("string")
+    )
+    w = Window.partitionBy(passes, group).orderBy(*survivor_order(marked))
     marked = marked.withColumn(
         "reason",
         F.coalesce(F.col("_key_reason"), F.when(F.row_number().over(w) > 1, F.lit("duplicate"))),

@@ -12,3 +12,8 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table; Spark prunes columns and pushes filters into the Parquet scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def scan_table(spark: SparkSession, table: str) -> DataFrame:
+    """Read a catalog table by name (partition and column pruning apply as for files)."""
+    return spark.table(table)

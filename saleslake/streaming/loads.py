@@ -20,26 +20,40 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from saleslake.functions import plain_decimal, strict_date
 from saleslake.operators.clean import add_lineage, clean_sales, skip_unfinished_files
 from saleslake.operators.quality import with_vocabulary_flag
 from saleslake.plans.load import arrivals_since, zone_keys
-from saleslake.schema import RAW_SCHEMA, REQUIRED_COLUMNS
+from saleslake.schema import RAW_SCHEMA, RAW_TEXT_COLUMNS, REQUIRED_COLUMNS
 from saleslake.sources.partitioned import append_partitioned
 
 
 def raw_stream(spark: SparkSession, landing: str, fmt: str = "parquet", files_per_trigger: int = 50) -> DataFrame:
-    """Raw rows as a stream of newly landed files (any depth), oldest files first."""
-    reader = (
-        spark.readStream.schema(RAW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("recursiveFileLookup", "true")
+    """Raw rows as a stream of newly landed files (any depth), oldest files first.
+
+    Parquet landing files carry `file_name` and `arrived_at`.  CSV files (one
+    header layout, columns by name; a file with another header fails) get them
+    from the file itself: its path and its modification time.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger).option("recursiveFileLookup", "true")
+    if fmt != "csv":
+        return reader.schema(RAW_SCHEMA).format(fmt).load(landing)
+    text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_TEXT_COLUMNS])
+    rows = (
+        reader.schema(text_schema)
+        .option("header", "true")
+        .option("enforceSchema", "false")
+        .option("pathGlobFilter", "*.csv")
+        .csv(landing)
+    )
+    return rows.select(
+        *RAW_TEXT_COLUMNS,
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
     )
-    if fmt == "csv":
-        reader = reader.option("header", "true").option("multiLine", "true")
-    return reader.format(fmt).load(landing)
 
 
 def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool, name: str) -> StreamingQuery:

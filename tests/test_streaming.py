@@ -54,3 +54,27 @@ def test_monitors_track_each_file(spark, small_dir, scratch):
     loads.run_to_end(loads.hourly_arrivals(spark, loads.raw_stream(spark, landing), os.path.join(scratch, "h"), os.path.join(scratch, "c2")))
     hourly = loads.hourly_totals(spark.read.parquet(os.path.join(scratch, "h")))
     assert hourly.agg(F.sum("rows")).first()[0] == finished.count()
+
+
+def test_csv_landing_folder_streams_with_file_metadata(spark, scratch):
+    landing, target, ckpt = (os.path.join(scratch, p) for p in ("landing", "zone", "ckpt"))
+    folder = os.path.join(landing, "2024", "10")
+    os.makedirs(folder)
+    header = "transaction_id,date,customer_id,gender,age,product_category,quantity,price_per_unit,total_amount,channel\n"
+    # made-up rows for the test; T2 repeats in the later file with another total
+    files = {
+        "transactions_20241002.csv": "T1,2024-10-02,C1,Male,30,Fitness,1,5.00,5.00,store\nT2,2024-10-02,C2,Female,41,Cookware,2,3.00,6.00,\n",
+        "transactions_20241003.csv": "T2,2024-10-02,C2,Female,41,Cookware,2,3.00,5.50,online\nT3,2024-10-03,C3,,,Fitness,1,9.99,9.99,mobile\n",
+        "transactions_20241004.csv.tmp": "T9,2024-10-04,C9,Male,30,Fitness,1,5.00,5.00,store\n",
+    }
+    stamp = time.time() - 600
+    for i, (name, body) in enumerate(files.items()):
+        path = os.path.join(folder, name)
+        with open(path, "w") as f:
+            f.write(header + body)
+        os.utime(path, (stamp + i, stamp + i))
+    stream = loads.raw_stream(spark, landing, fmt="csv", files_per_trigger=1)
+    loads.run_to_end(loads.stream_load(spark, stream, target, ckpt, since="2000-01-01 00:00:00"))
+    zone = {r["transaction_id"]: r for r in spark.read.parquet(target).collect()}
+    assert sorted(zone) == ["T1", "T2", "T3"]
+    assert str(zone["T2"]["total_amount"]) == "6.00"

@@ -9,6 +9,8 @@ from saleslake.functions.parsing import (
     plain_int,
     strict_date,
     strip_code_fences,
+    utc_date,
+    utc_instant,
     valid_email,
 )
 
@@ -21,5 +23,7 @@ __all__ = [
     "plain_int",
     "strict_date",
     "strip_code_fences",
+    "utc_date",
+    "utc_instant",
     "valid_email",
 ]

@@ -6,6 +6,8 @@ none of them runs Python per row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,6 +51,17 @@ def plain_decimal(c, precision: int = 10, scale: int = 2) -> Column:
     return F.when(is_plain_number(c), c.try_cast(f"decimal({precision},{scale})"))
 
 
+def utc_date(c) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(_col(c), F.current_timezone()))
+
+
+def utc_instant(text: str) -> Column:
+    """A timestamp literal read as UTC when it names no zone ('2024-10-01 00:00:00')."""
+    zoned = text.rstrip().endswith("Z") or bool(re.search(r"[+-]\d{2}:?\d{2}$", text.strip()[10:]))
+    return F.lit(text if zoned else f"{text.strip()}+00:00").cast("timestamp")
+
+
 def month_index(year, month) -> Column:
     """Months since year 0, so calendar-month arithmetic is integer arithmetic."""
     return _col(year) * 12 + _col(month) - 1

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.functions import strict_date
+from saleslake.functions import strict_date, utc_date
 from saleslake.operators.clean import skip_unfinished_files
 from saleslake.schema import RAW_TEXT_COLUMNS, RAW_VALUE_COLUMNS
 
@@ -153,7 +153,7 @@ GROUP BY 1 HAVING COUNT(*) >= 2
 def late_arrival_report(raw: DataFrame) -> DataFrame:
     """Per month of the transaction date: rows, rows arriving after their day's file, worst lateness."""
     rows = skip_unfinished_files(raw).withColumn("_date", strict_date(F.trim("date"))).filter(F.col("_date").isNotNull())
-    late = F.datediff(F.to_date("arrived_at"), F.col("_date")) - 1
+    late = F.datediff(utc_date("arrived_at"), F.col("_date")) - 1
     return (
         rows.withColumn("_late", late)
         .groupBy(F.year("_date").alias("year"), F.month("_date").alias("month"))

@@ -20,7 +20,7 @@ from saleslake.session import work_dir
 from saleslake.sources.tables import read_table
 
 
-def run_generated_sql(spark: SparkSession, with_sql: DataFrame, parallelism: int = 8) -> DataFrame:
+def run_generated_sql(spark: SparkSession, with_sql: DataFrame, parallelism: int = 16) -> DataFrame:
     """Run each distinct SQL text of valid requests; one row per text: sql_text, row_count, error."""
     texts = [r["sql_text"] for r in with_sql.filter(F.col("valid") & F.col("sql_text").isNotNull()).select("sql_text").distinct().collect()]
     counts = row_counts(spark, texts, parallelism)

@@ -62,7 +62,7 @@ def run_template(spark: SparkSession, sql: str, params: Mapping[str, object]) ->
     return run_sql(spark, sql, args=params)
 
 
-def row_counts(spark: SparkSession, queries: Iterable[str], parallelism: int = 8) -> dict[str, tuple[int | None, str | None]]:
+def row_counts(spark: SparkSession, queries: Iterable[str], parallelism: int = 16) -> dict[str, tuple[int | None, str | None]]:
     """Run each distinct query as its own Spark job (several at once) and count its rows.
 
     Returns query -> (row_count, None) or (None, reason).  A failing query never

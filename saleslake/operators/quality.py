@@ -277,3 +277,49 @@ SELECT column_name,
        COUNT(*) AS non_empty
 FROM f GROUP BY column_name
 """
+
+
+def resend_corrections(raw: DataFrame, resend_suffix: str = "_resend.csv") -> DataFrame:
+    """What each corrected re-delivery changed: per resent row, the first original delivery of its id.
+
+    The original is the earliest-arriving row of the same trimmed id from a
+    finished, non-resend file (NULL columns if there is none).  Values are the
+    trimmed texts as delivered.
+    """
+    rows = skip_unfinished_files(raw).withColumn("_id", F.trim("transaction_id")).filter(F.col("_id") != "")
+    is_resend = F.col("file_name").endswith(resend_suffix)
+    resent = rows.filter(is_resend).select(
+        "_id",
+        F.col("file_name").alias("resend_file"),
+        F.col("arrived_at").alias("resent_at"),
+        F.trim("quantity").alias("quantity_after"),
+        F.trim("total_amount").alias("total_after"),
+    )
+    first = (
+        rows.filter(~is_resend)
+        .groupBy("_id")
+        .agg(F.min_by(F.struct(F.col("file_name"), F.trim("quantity").alias("q"), F.trim("total_amount").alias("t")),
+                      F.struct("arrived_at", "file_name")).alias("_o"))
+    )
+    return resent.join(first, "_id", "left").select(
+        F.col("_id").alias("transaction_id"),
+        F.col("_o.file_name").alias("original_file"),
+        "resend_file",
+        "resent_at",
+        F.col("_o.q").alias("quantity_before"),
+        "quantity_after",
+        F.col("_o.t").alias("total_before"),
+        "total_after",
+    )
+
+
+RESEND_CORRECTIONS_SQL = """
+WITH r AS (SELECT trim(transaction_id) AS id, file_name, arrived_at, trim(quantity) AS q, trim(total_amount) AS t
+           FROM raw_transactions WHERE file_name NOT LIKE '%.tmp' AND trim(transaction_id) <> ''),
+o AS (SELECT id, file_name, q, t FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrived_at, file_name) AS rn
+        FROM r WHERE file_name NOT LIKE '%\\_resend.csv' ESCAPE '\\') WHERE rn = 1)
+SELECT r.id AS transaction_id, o.file_name AS original_file, r.file_name AS resend_file, r.arrived_at AS resent_at,
+       o.q AS quantity_before, r.q AS quantity_after, o.t AS total_before, r.t AS total_after
+FROM r LEFT JOIN o USING (id) WHERE r.file_name LIKE '%\\_resend.csv' ESCAPE '\\'
+"""

@@ -41,3 +41,7 @@ def infer_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
     q.typed_raw_view(raw, types).createOrReplaceTempView(RAW_TABLE)
     return inferred
+
+
+def resend_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return q.resend_corrections(_raw(spark, tables_dir))

@@ -26,6 +26,8 @@ CASES = [
     (analytics_jobs.rfm_scores, a.RFM_SCORES_SQL),
     (analytics_jobs.monthly_growth, a.MONTHLY_GROWTH_SQL),
     (analytics_jobs.daily_revenue_anomalies, a.DAILY_REVENUE_ANOMALIES_SQL),
+    (quality_jobs.resend_corrections, q.RESEND_CORRECTIONS_SQL),
+    (analytics_jobs.channel_sales, analytics_jobs.CHANNEL_SALES_SQL),
 ]
 
 
@@ -99,6 +101,11 @@ def test_forecast_beats_flat_baseline_on_held_out_weeks(spark, data_root):
     assert scores["f"] <= scores["b"] * 1.25
 
 
+def test_backtest_job_reports_every_category(spark, data_root):
+    df = analytics_jobs.revenue_forecast_backtest(spark, f"{data_root}/sf0.1")
+    assert df.count() > 0 and df.filter(F.col("forecast_mae").isNull()).count() == 0
+
+
 def test_forecast_covers_every_category_and_day(spark, small_dir):
     df = analytics_jobs.revenue_forecast(spark, small_dir)
     cats = df.select("product_category").distinct().count()

@@ -14,7 +14,6 @@ from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from saleslake.operators.shaping import to_string_records
 from saleslake.sources.partitioned import write_results
@@ -88,7 +87,3 @@ def export_records(spark: SparkSession, query: str, output: str, run_id: str, da
     records = to_string_records(run_sql(spark, query, database))
     path = write_results(records, output, run_id, fmt="json")
     return spark.read.schema("record map<string,string>").json(path)
-
-
-def count_column(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))

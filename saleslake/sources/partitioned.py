@@ -9,7 +9,6 @@ single file.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,10 +85,6 @@ def compact_partitions(
     )
 
 
-def files_needed(rows: int, rows_per_file: int) -> int:
-    return max(1, math.ceil(rows / rows_per_file))
-
-
 def write_results(df: DataFrame, output: str, run_id: str, fmt: str = "csv") -> str:
     """Save one query result under `<output>/<run_id>/` (CSV with a header, or Parquet)."""
     path = f"{output.rstrip('/')}/{run_id}"

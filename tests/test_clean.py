@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from saleslake.operators.clean import clean_sales, cleaned_raw_sql, normalize_columns, quarantine_rejects, skip_unfinished_files
+from saleslake.operators.clean import REJECT_REASONS, clean_sales, cleaned_raw_sql, normalize_columns, quarantine_rejects, skip_unfinished_files
 from saleslake.plans import load_jobs
 from saleslake.schema import CLEAN_COLUMNS
 from saleslake.sources.raw_files import read_raw_csv_files
@@ -81,6 +81,7 @@ def test_rejects_plus_loaded_rows_are_the_raw_rows(spark, odd_dir):
     rejected = quarantine_rejects(raw)
     assert loaded + rejected.count() == raw.count()
     assert rejected.filter(F.col("reason").isNull()).count() == 0
+    assert {r["reason"] for r in rejected.select("reason").distinct().collect()} <= set(REJECT_REASONS)
 
 
 def test_quarantine_job_writes_rejects(spark, small_dir):

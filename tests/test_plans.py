@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
-
 from saleslake.operators import reports as r
 from saleslake.operators.clean import clean_sales, skip_unfinished_files
 from saleslake.sources.partitioned import append_partitioned, scan_partitioned

@@ -126,3 +126,15 @@ def test_topic_routing_accuracy(spark, data_root, scratch):
     labels = set(spark.read.parquet(f"{data_root}/sf0.1/requests.parquet").select("topic").distinct().dropna().toPandas()["topic"])
     assert {r["predicted_topic"] for r in predictions.collect()} <= labels
     assert predictions.filter((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+
+def test_summary_prompts_carry_results(spark, small_dir):
+    from saleslake.operators import reports as r
+    from saleslake.operators.shaping import result_json
+
+    sales = spark.read.parquet(f"{small_dir}/sales_history.parquet")
+    results = result_json(r.gender_patterns(sales, 2024), "g").withColumn("request_id", F.lit(1).cast("bigint"))
+    reqs = spark.createDataFrame([(1, " Gender patterns "), (2, "no results")], "request_id bigint, request_text string")
+    prompts = {x["request_id"]: x["prompt"] for x in rq.build_summary_prompts(reqs, results).collect()}
+    assert "Request: Gender patterns" in prompts[1] and '"gender"' in prompts[1]
+    assert prompts[2].endswith("Results: []")

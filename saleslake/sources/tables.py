@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table; Spark prunes columns and pushes filters into the Parquet scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read one table (with a fixed schema if given); Spark prunes columns and pushes filters into the scan."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def scan_table(spark: SparkSession, table: str) -> DataFrame:

@@ -17,6 +17,7 @@ what has landed and stop.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 from saleslake.functions import plain_decimal, strict_date
 from saleslake.operators.clean import add_lineage, clean_sales, skip_unfinished_files
 from saleslake.operators.quality import with_vocabulary_flag
-from saleslake.plans.load import arrivals_since, zone_keys
+from saleslake.plans.load import arrivals_since, without_known, zone_keys
 from saleslake.schema import RAW_SCHEMA, RAW_TEXT_COLUMNS, REQUIRED_COLUMNS
+from saleslake.sources.keys import KeyIndex
 from saleslake.sources.partitioned import append_partitioned
 
 
@@ -69,12 +71,22 @@ def load_micro_batch(
     since: dt.datetime | str,
     processed_date: dt.date | str,
     source: str = "raw_zone",
+    index: KeyIndex | None = None,
+    index_roots: Sequence[str] = (),
 ) -> None:
-    """Clean one micro-batch (earliest arrival wins per id) and append ids the zone lacks."""
+    """Clean one micro-batch (earliest arrival wins per id) and append ids the zone lacks.
+
+    With `index`, earlier micro-batches' files are indexed first and the batch is
+    checked against the bucketed id index instead of every zone file.
+    """
     spark = batch.sparkSession
     fresh = arrivals_since(batch, since)
     cleaned = clean_sales(fresh, first=("arrived_at",))
-    new = cleaned.join(zone_keys(spark, target, known), "transaction_id", "left_anti")
+    if index is not None:
+        index.sync([*index_roots, target])
+        new = without_known(cleaned, index)
+    else:
+        new = without_known(cleaned, zone_keys(spark, target, known))
     append_partitioned(add_lineage(new, processed_date, source), target)
 
 
@@ -87,6 +99,8 @@ def stream_load(
     since: dt.datetime | str = "2024-10-01 00:00:00",
     processed_date: dt.date | str = "2024-12-31",
     available_now: bool = True,
+    index: KeyIndex | None = None,
+    index_roots: Sequence[str] = (),
 ) -> StreamingQuery:
     """Start the streaming load of raw rows into the day-partitioned zone at `target`.
 
@@ -95,7 +109,7 @@ def stream_load(
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        load_micro_batch(batch, target, known, since, processed_date)
+        load_micro_batch(batch, target, known, since, processed_date, index=index, index_roots=index_roots)
 
     return _start(stream, sink, checkpoint, "append", available_now, "stream_load")
 

@@ -78,3 +78,25 @@ def test_csv_landing_folder_streams_with_file_metadata(spark, scratch):
     zone = {r["transaction_id"]: r for r in spark.read.parquet(target).collect()}
     assert sorted(zone) == ["T1", "T2", "T3"]
     assert str(zone["T2"]["total_amount"]) == "6.00"
+
+
+def test_stream_load_with_key_index(spark, small_dir, scratch):
+    from saleslake.sources.keys import KeyIndex
+
+    raw = spark.read.parquet(f"{small_dir}/raw_transactions.parquet").filter(F.col("arrived_at") >= F.lit("2024-09-01").cast("timestamp"))
+    hist = spark.read.parquet(f"{small_dir}/sales_history.parquet")
+    landing, target, ckpt = (os.path.join(scratch, p) for p in ("landing", "zone", "ckpt"))
+    os.makedirs(landing)
+    now = time.time() - 3600
+    _land(raw.filter(F.col("arrived_at") < F.lit("2024-11-01").cast("timestamp")), landing, "a", now)
+    _land(raw.filter(F.col("arrived_at") >= F.lit("2024-11-01").cast("timestamp")), landing, "b", now + 60)
+    index = KeyIndex(spark, os.path.join(scratch, "index"), table="retail_sales_db.zone_keys_stream")
+    stream = loads.raw_stream(spark, landing, files_per_trigger=1)
+    loads.run_to_end(loads.stream_load(spark, stream, target, ckpt, since="2024-09-01 00:00:00", index=index,
+                                       index_roots=[f"{small_dir}/sales_history.parquet"]))
+    plain_target, plain_ckpt = os.path.join(scratch, "zone2"), os.path.join(scratch, "ckpt2")
+    loads.run_to_end(loads.stream_load(spark, loads.raw_stream(spark, landing, files_per_trigger=1), plain_target, plain_ckpt,
+                                       known=hist, since="2024-09-01 00:00:00"))
+    a = sorted(tuple(r) for r in spark.read.parquet(target).select("transaction_id", "total_amount").collect())
+    b = sorted(tuple(r) for r in spark.read.parquet(plain_target).select("transaction_id", "total_amount").collect())
+    assert a == b and len(a) > 0

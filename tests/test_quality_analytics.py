@@ -98,7 +98,7 @@ def test_forecast_beats_flat_baseline_on_held_out_weeks(spark, data_root):
     sales = spark.read.parquet(f"{data_root}/sf0.1/sales_history.parquet")
     scores = a.forecast_backtest(sales).agg(F.avg("forecast_mae").alias("f"), F.avg("flat_mae").alias("b")).first()
     assert scores["f"] is not None and not math.isnan(scores["f"])
-    assert scores["f"] <= scores["b"] * 1.25
+    assert scores["f"] < scores["b"]
 
 
 def test_backtest_job_reports_every_category(spark, data_root):

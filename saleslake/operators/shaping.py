@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from saleslake.session import checkpoint_root
+
 
 def to_string_records(df: DataFrame, col: str = "record") -> DataFrame:
     """Each row as a label-to-text map; NULL becomes ''.  Of repeated labels the last one wins."""
@@ -45,15 +47,40 @@ def results_to_json(results: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def page_results(df: DataFrame, order: Sequence[Column], offset: int, size: int) -> DataFrame:
+# Pages ending beyond this many rows are numbered by the distributed path.
+TOP_K_PAGE_LIMIT = 100_000
+
+
+def page_results(df: DataFrame, order: Sequence[Column], offset: int, size: int, top_k_limit: int = TOP_K_PAGE_LIMIT) -> DataFrame:
     """Rows offset+1 .. offset+size of a total order, with their 1-based position.
 
-    Only the first offset+size rows are kept, by per-task top-k heaps
-    (TakeOrderedAndProject); positions are numbered over that bounded set.
+    Early pages keep only the first offset+size rows, by per-task top-k heaps
+    (TakeOrderedAndProject), and number that bounded set.  Deeper pages sort
+    the whole result once across all tasks (range partitioning, checkpointed to
+    the shared folder), count rows per sorted partition, and give each row its
+    partition's starting position plus its place within the partition, so no
+    task ever holds more than its own partition.
     """
-    top = df.orderBy(*order).limit(offset + size)
-    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    return numbered.filter(F.col("position") > offset).select("position", *df.columns)
+    if offset + size <= top_k_limit:
+        top = df.orderBy(*order).limit(offset + size)
+        numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+        return numbered.filter(F.col("position") > offset).select("position", *df.columns)
+    checkpoint_root(df.sparkSession)
+    ranked = (
+        df.orderBy(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_id", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    counts = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    starts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    position = (F.col("_start") + F.col("_id") - F.col("_first") + 1).cast("bigint")
+    return (
+        ranked.join(F.broadcast(starts.select("_part", "_start", "_first")), "_part")
+        .withColumn("position", position)
+        .filter((F.col("position") > offset) & (F.col("position") <= offset + size))
+        .select("position", *df.columns)
+    )
 
 
 def mask_columns(df: DataFrame, hashed: Mapping[str, str], drop: Sequence[str] = (), keep: Sequence[str] | None = None) -> DataFrame:

@@ -147,20 +147,18 @@ ORDER BY revenue DESC NULLS LAST, product_category
 def top_customers(sales: DataFrame, year: int = 2024, k: int = 10) -> DataFrame:
     """The k customers with the highest spend in a year.
 
-    Distinct transactions are counted in two levels: first per (customer,
-    transaction), shuffled on both, then per customer with partial aggregation.
-    A plain count(DISTINCT) would shuffle on the customer alone and send every
-    transaction of the guest-checkout customer to one task.
+    Spark plans the distinct count by first shuffling on (customer, transaction),
+    so even the guest-checkout customer's transactions are spread over tasks
+    before they are counted.
     """
-    per_txn = (
+    agg = (
         _in_year(sales, year)
-        .groupBy("customer_id", "transaction_id")
-        .agg(F.sum("total_amount").alias("_sum"), F.count("total_amount").alias("_n"))
-    )
-    agg = per_txn.groupBy("customer_id").agg(
-        F.count("transaction_id").alias("total_transactions"),
-        F.sum("_sum").alias("customer_value"),
-        F.try_divide(F.sum("_sum").cast("double"), F.sum("_n")).alias("avg_transaction"),
+        .groupBy("customer_id")
+        .agg(
+            F.count_distinct("transaction_id").alias("total_transactions"),
+            revenue().alias("customer_value"),
+            mean("total_amount").alias("avg_transaction"),
+        )
     )
     return top_k(agg, "customer_value", "customer_id", k)
 

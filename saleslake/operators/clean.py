@@ -93,9 +93,20 @@ def nullify_non_positive(df: DataFrame, cols: Sequence[str] = POSITIVE_COLUMNS)
     return df.withColumns({c: F.when(F.col(c) > 0, F.col(c)) for c in cols})
 
 
+def survivor_columns(df: DataFrame, first: Sequence[str] = (), order: Sequence[str] = DEDUP_ORDER) -> list[str]:
+    return list(first) + list(order) + [c for c in _TIE_BREAKERS if c in df.columns and c not in first]
+
+
 def survivor_order(df: DataFrame, first: Sequence[str] = (), order: Sequence[str] = DEDUP_ORDER) -> list[Column]:
-    cols = list(first) + list(order) + [c for c in _TIE_BREAKERS if c in df.columns and c not in first]
-    return [F.col(c).asc_nulls_last() for c in cols]
+    return [F.col(c).asc_nulls_last() for c in survivor_columns(df, first, order)]
+
+
+def survivor_key(cols: Sequence[str]) -> Column:
+    """A struct that sorts like the survivor order (ascending, NULLs last) under min()."""
+    fields = []
+    for i, c in enumerate(cols):
+        fields += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_v{i}")]
+    return F.struct(*fields)
 
 
 def dedup_by_key(df: DataFrame, keys: Sequence[str] = ("transaction_id",), first: Sequence[str] = (), order: Sequence[str] = DEDUP_ORDER) -> DataFrame:
@@ -160,11 +171,14 @@ def _reject_reason(df: DataFrame) -> Column:
     return reason
 
 
-def quarantine_rejects(raw: DataFrame) -> DataFrame:
+def quarantine_rejects(raw: DataFrame, salts: int = 16) -> DataFrame:
     """Every raw row the cleaning rule rejects, values as landed, with the first reason that applies.
 
     The rule is the one `clean_sales` applies, so rejected rows plus cleaned rows
-    are exactly the raw rows.
+    are exactly the raw rows.  Every copy of an id must be reported, so a hot id
+    cannot be cut down before the shuffle; instead its rows are split into
+    `salts` sub-groups, ranked within each, and only the sub-group heads (at most
+    `salts` per id) compete for survival in a partial aggregate and a join.
     """
     raw = normalize_columns(raw)
     raw_cols = raw.columns
@@ -179,20 +193,31 @@ def quarantine_rejects(raw: DataFrame) -> DataFrame:
     )
     marked = marked.withColumn("_key_reason", _reject_reason(marked))
     marked = nullify_non_positive(conform_types(marked))
-    # Only rows that pass the key check compete for survival; rows already rejected are
-    # spread by a hash of their values instead of all landing in one (NULL id) group.
+    out = [*[F.col(f"_raw_{i}").alias(c) for i, c in enumerate(raw_cols)], "reason"]
+
     passes = F.col("_key_reason").isNull()
-    group = F.when(passes, F.col("transaction_id")).otherwise(
-        F.xxhash64(*[F.col(f"_raw_{i}") for i in range(len(raw_cols))]).cast("string")
-    )
-    w = Window.partitionBy(passes, group).orderBy(*survivor_order(marked))
-    marked = marked.withColumn(
-        "reason",
-        F.coalesce(F.col("_key_reason"), F.when(F.row_number().over(w) > 1, F.lit("duplicate"))),
+    # Rejected rows need no ranking: they are spread by their values' hash.  Passing rows
+    # are grouped by id and a salt from the same hash (identical rows share a sub-group).
+    row_hash = F.xxhash64(*[F.col(f"_raw_{i}") for i in range(len(raw_cols))])
+    marked = marked.withColumns(
+        {
+            "_salt": F.pmod(row_hash, F.lit(salts)),
+            "_group": F.when(passes, F.concat(F.lit("t:"), F.col("transaction_id"))).otherwise(
+                F.concat(F.lit("h:"), row_hash.cast("string"))
+            ),
+        }
     )
-    return marked.filter(F.col("reason").isNotNull()).select(
-        *[F.col(f"_raw_{i}").alias(c) for i, c in enumerate(raw_cols)], "reason"
+    # One window over every row; both branches below read the same ranked rows.
+    w = Window.partitionBy("_group", "_salt").orderBy(*survivor_order(marked))
+    ranked = marked.withColumn("_rank", F.row_number().over(w))
+    cols = survivor_columns(marked)
+    heads = ranked.filter(passes & (F.col("_rank") == 1)).withColumn(
+        "_key", F.struct(survivor_key(cols).alias("k"), F.col("_salt").alias("s"))
     )
+    best = heads.groupBy("transaction_id").agg(F.min("_key").alias("_best"))
+    lost_heads = heads.join(best, "transaction_id").filter(F.col("_salt") != F.col("_best.s"))
+    others = ranked.filter(~passes | (F.col("_rank") > 1)).withColumn("reason", F.coalesce("_key_reason", F.lit("duplicate")))
+    return others.select(*out).unionByName(lost_heads.withColumn("reason", F.lit("duplicate")).select(*out))
 
 
 # The cleaning rule stated in SQL over `raw_transactions`: one row per surviving

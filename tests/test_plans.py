@@ -39,3 +39,26 @@ def test_filters_reach_the_parquet_scan(spark, small_dir):
     sales = spark.read.parquet(f"{small_dir}/sales_history.parquet")
     plan = _plan(r.gender_summary(sales, 2024))
     assert "PushedFilters: [IsNotNull(year), EqualTo(year,2024)]" in plan
+
+
+def test_summary_merge_reads_only_touched_day_directories(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from saleslake.plans import load
+
+    root = os.path.join(scratch, "zone")
+    hist = spark.read.parquet(f"{small_dir}/sales_history.parquet")
+    append_partitioned(hist, root)
+    zone = scan_partitioned(spark, root)
+    new_root = os.path.join(scratch, "new")
+    append_partitioned(hist.filter((F.col("year") == 2024) & (F.col("month") == 5) & (F.col("day") == 3)), new_root)
+    new = scan_partitioned(spark, new_root)  # no filter of its own, as after a load
+    merged = load.merge_daily_summary(load.daily_summary(zone), zone, new)
+    scans = [line for line in _plan(merged).splitlines() if "FileScan" in line and "zone" in line and "customer_id" in line]
+    assert any("PartitionFilters: [" in s and "concat_ws" in s for s in scans)
+
+
+def test_cleaning_cuts_copies_before_the_shuffle(spark, small_dir):
+    raw = skip_unfinished_files(spark.read.parquet(f"{small_dir}/raw_transactions.parquet"))
+    plan = _plan(clean_sales(raw))
+    assert "WindowGroupLimit" in plan and "Partial" in plan

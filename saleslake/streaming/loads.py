@@ -182,3 +182,20 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def ingest_new_files(
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    checkpoint: str,
+    fmt: str = "csv",
+    since: dt.datetime | str = "1970-01-01 00:00:00",
+    index: KeyIndex | None = None,
+) -> StreamingQuery:
+    """Process only files that landed since the last run: clean them and append new ids.
+
+    The stream's checkpoint remembers which files were read, so each run (for
+    example a daily scheduled one) picks up exactly the new files and stops.
+    """
+    return stream_load(spark, raw_stream(spark, landing, fmt), target, checkpoint, since=since, index=index)

@@ -100,3 +100,14 @@ def test_stream_load_with_key_index(spark, small_dir, scratch):
     a = sorted(tuple(r) for r in spark.read.parquet(target).select("transaction_id", "total_amount").collect())
     b = sorted(tuple(r) for r in spark.read.parquet(plain_target).select("transaction_id", "total_amount").collect())
     assert a == b and len(a) > 0
+
+
+def test_ingest_new_files_runs_once_per_file(spark, scratch):
+    landing, target, ckpt = (os.path.join(scratch, p) for p in ("landing", "zone", "ckpt"))
+    os.makedirs(landing)
+    header = "transaction_id,date,customer_id,gender,age,product_category,quantity,price_per_unit,total_amount,channel\n"
+    with open(os.path.join(landing, "transactions_20241005.csv"), "w") as f:
+        f.write(header + "T5,2024-10-05,C5,Male,30,Fitness,1,5.00,5.00,store\n")  # made-up row
+    loads.run_to_end(loads.ingest_new_files(spark, landing, target, ckpt))
+    loads.run_to_end(loads.ingest_new_files(spark, landing, target, ckpt))
+    assert [r["transaction_id"] for r in spark.read.parquet(target).collect()] == ["T5"]

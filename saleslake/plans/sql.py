@@ -3,8 +3,9 @@
 Only single read-only queries are run.  A text is first checked to start with
 SELECT or WITH and to hold no statement separator, and is then run only as a
 subquery (`SELECT ... FROM (<text>) AS q`), which Spark cannot parse unless the
-text is a query, so DDL and DML never execute.  Reading arbitrary paths is a
-matter of storage permissions, which this check does not replace.
+text is a query, so DDL and DML never execute.  While a batch of generated
+queries runs, SQL directly on files (parquet.`/path`) is switched off, so a
+query reaches only registered tables; storage permissions remain the real guard.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ def check_read_only(sql: str) -> str:
         raise NotAQuery("only a single SELECT query may run")
     if ";" in text:
         raise NotAQuery("more than one statement")
+    if "${" in text:
+        raise NotAQuery("${...} would be rewritten by variable substitution; bind :parameters instead")
     return text
 
 
@@ -78,8 +81,14 @@ def row_counts(spark: SparkSession, queries: Iterable[str], parallelism: int = 1
             return q, (None, f"failed: {first[:300]}")
 
     distinct = list(dict.fromkeys(queries))
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return dict(pool.map(one, distinct))
+    key = "spark.sql.runSQLOnFiles"
+    before = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            return dict(pool.map(one, distinct))
+    finally:
+        spark.conf.set(key, before)
 
 
 def export_records(spark: SparkSession, query: str, output: str, run_id: str, database: str | None = None) -> DataFrame:

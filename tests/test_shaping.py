@@ -92,7 +92,7 @@ def test_template_parameters_are_bound_never_pasted(spark, small_dir):
     assert run_template(spark, "SELECT COUNT(*) AS n FROM processed_zone WHERE gender = :g", {"g": "x' OR '1'='1"}).first()["n"] == 0
 
 
-@pytest.mark.parametrize("text", ["DROP TABLE processed_zone", "SELECT 1; DROP TABLE t", "", "  INSERT INTO t SELECT 1"])
+@pytest.mark.parametrize("text", ["DROP TABLE processed_zone", "SELECT 1; DROP TABLE t", "", "  INSERT INTO t SELECT 1", "SELECT * FROM t WHERE year = ${year}"])
 def test_only_single_selects_pass(text):
     with pytest.raises(NotAQuery):
         check_read_only(text)
@@ -102,3 +102,14 @@ def test_export_writes_string_records(spark, small_dir):
     df = shaping_jobs.adhoc_query_export(spark, small_dir)
     assert df.schema.simpleString() == "struct<record:map<string,string>>"
     assert df.count() > 0
+
+
+def test_generated_sql_cannot_read_files(spark, small_dir):
+    from saleslake.plans.sql import row_counts
+
+    spark.read.parquet(f"{small_dir}/sales_history.parquet").createOrReplaceTempView("processed_zone")
+    path_query = f"SELECT COUNT(*) FROM parquet.`{small_dir}/requests.parquet`"
+    got = row_counts(spark, [path_query, "SELECT COUNT(*) FROM processed_zone"])
+    assert got[path_query][0] is None and got[path_query][1].startswith("failed")
+    assert got["SELECT COUNT(*) FROM processed_zone"] == (1, None)
+    assert spark.conf.get("spark.sql.runSQLOnFiles") == "true"

@@ -6,8 +6,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from saleslake.session import checkpoint_root
+from saleslake.sources.catalog import path_exists
 
 
 def to_string_records(df: DataFrame, col: str = "record") -> DataFrame:
@@ -104,23 +106,37 @@ def mask_columns(df: DataFrame, hashed: Mapping[str, str], drop: Sequence[str] =
 class ReportCache:
     """Reports kept as versioned Parquet tables, refreshed after each load.
 
-    A refresh writes every report as a new version folder; readers always read
-    the newest complete version, so a reader never sees a half-written report
-    and never a report older than the last refresh.
+    A refresh writes every report as a new version folder and then records the
+    version in a small pointer table; readers always read the newest recorded
+    version, so a reader never sees a half-written report and never a report
+    older than the last refresh, in this session or any later one.
     """
 
     def __init__(self, spark: SparkSession, root: str, reports: Mapping[str, callable]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.reports = dict(reports)
-        self.version = 0
 
-    def refresh(self, zone: DataFrame) -> None:
-        self.version += 1
+    @property
+    def version(self) -> int:
+        try:
+            row = self.spark.read.parquet(f"{self.root}/_versions").agg(F.max("version")).first()
+        except AnalysisException:
+            return 0
+        return row[0] or 0
+
+    def refresh(self, zone: DataFrame) -> int:
+        version = self.version + 1
+        # a refresh that stopped part-way left an unrecorded version folder; use the next number
+        while any(path_exists(self.spark, f"{self.root}/{name}/version={version}") for name in self.reports):
+            version += 1
         for name, report in self.reports.items():
-            report(zone).write.mode("errorifexists").parquet(f"{self.root}/{name}/version={self.version}")
+            report(zone).write.mode("errorifexists").parquet(f"{self.root}/{name}/version={version}")
+        self.spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{self.root}/_versions")
+        return version
 
     def read(self, name: str) -> DataFrame:
-        if self.version == 0:
+        version = self.version
+        if version == 0:
             raise LookupError("the cache has not been filled yet; call refresh() after a load")
-        return self.spark.read.parquet(f"{self.root}/{name}/version={self.version}")
+        return self.spark.read.parquet(f"{self.root}/{name}/version={version}")

@@ -82,6 +82,12 @@ def test_cache_refresh_follows_loads(spark, small_dir, scratch):
     assert first == sorted(tuple(x) for x in cache.read("cat").collect())
     cache.refresh(sales)
     assert sorted(tuple(x) for x in cache.read("cat").collect()) == sorted(tuple(x) for x in r.category_sales_year(sales, 2024).collect())
+    # a new cache object over the same folder (as in a later session) sees the last refresh
+    later = ReportCache(spark, scratch, {"cat": lambda z: r.category_sales_year(z, 2024)})
+    assert later.version == 2
+    # a refresh that stopped after writing version 3 but before recording it
+    r.category_sales_year(sales, 2024).write.parquet(f"{scratch}/cat/version=3")
+    assert later.refresh(sales) == 4 and later.read("cat").count() == r.category_sales_year(sales, 2024).count()
 
 
 def test_template_parameters_are_bound_never_pasted(spark, small_dir):

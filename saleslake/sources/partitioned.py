@@ -18,22 +18,41 @@ from pyspark.sql import types as T
 from saleslake.schema import PARTITION_KEYS, PROCESSED_SCHEMA
 
 
+TARGET_FILE_BYTES = 256 * 1024 * 1024
+
+
 def append_partitioned(
     df: DataFrame,
     path: str,
     keys: Sequence[str] = PARTITION_KEYS,
     max_records_per_file: int = 5_000_000,
     mode: str = "append",
+    target_file_bytes: int = TARGET_FILE_BYTES,
 ) -> None:
-    """Append Snappy Parquet under key=value directories."""
-    (
-        df.hint("rebalance", *keys)
-        .write.mode(mode)
-        .option("compression", "snappy")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(*keys)
-        .parquet(path)
-    )
+    """Append Snappy Parquet under key=value directories, aiming at `target_file_bytes` per file.
+
+    Adaptive execution sizes rebalanced partitions by its advisory partition
+    size, so that setting is raised to the target for the duration of the write
+    (and restored); a day larger than the target is split into several files.
+    """
+    spark = df.sparkSession
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(target_file_bytes))
+    try:
+        (
+            df.hint("rebalance", *keys)
+            .write.mode(mode)
+            .option("compression", "snappy")
+            .option("maxRecordsPerFile", max_records_per_file)
+            .partitionBy(*keys)
+            .parquet(path)
+        )
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def scan_partitioned(spark: SparkSession, root: str, schema: T.StructType | None = PROCESSED_SCHEMA, merge_schema: bool = False) -> DataFrame:

@@ -111,3 +111,20 @@ def test_ingest_new_files_runs_once_per_file(spark, scratch):
     loads.run_to_end(loads.ingest_new_files(spark, landing, target, ckpt))
     loads.run_to_end(loads.ingest_new_files(spark, landing, target, ckpt))
     assert [r["transaction_id"] for r in spark.read.parquet(target).collect()] == ["T5"]
+
+
+def test_monitors_resume_from_their_checkpoint(spark, small_dir, scratch):
+    raw = skip_unfinished_files(spark.read.parquet(f"{small_dir}/raw_transactions.parquet"))
+    landing, state, ckpt = (os.path.join(scratch, p) for p in ("landing", "state", "ckpt"))
+    os.makedirs(landing)
+    now = time.time() - 600
+    cut = F.lit("2024-06-01").cast("timestamp")
+    _land(raw.filter(F.col("arrived_at") < cut), landing, "a", now)
+    loads.run_to_end(loads.hourly_arrivals(spark, loads.raw_stream(spark, landing), state, ckpt))
+    first = loads.hourly_totals(spark.read.parquet(state)).agg(F.sum("rows")).first()[0]
+    assert first == raw.filter(F.col("arrived_at") < cut).count()
+    _land(raw.filter(F.col("arrived_at") >= cut), landing, "b", now + 60)
+    loads.run_to_end(loads.hourly_arrivals(spark, loads.raw_stream(spark, landing), state, ckpt))
+    totals = loads.hourly_totals(spark.read.parquet(state))
+    assert totals.agg(F.sum("rows")).first()[0] == raw.count()
+    assert totals.count() == totals.select("window_start").distinct().count()

@@ -3,10 +3,11 @@
 Files from different branches do not agree on their header: names differ in
 case and spacing, columns are reordered, some carry extra columns.  Spark's CSV
 reader maps columns by position, so a folder of mixed layouts is read as one
-text value per file and each file is parsed by Python's RFC 4180 `csv` module
-inside `mapInPandas`, aligning columns by normalised header name.  Files are
-spread over tasks; each task parses its own files and streams rows out in
-bounded batches.  A folder with one known layout takes the JVM CSV reader
+text value per file and parsed by Python's RFC 4180 `csv` module inside
+`mapInPandas`, aligning columns by normalised header name.  Each file is first
+cut at record boundaries (a newline with an even number of quotes before it)
+into pieces that carry the header, and the pieces are spread over tasks, so a
+very large file is parsed in parallel; rows stream out in bounded batches.  A folder with one known layout takes the JVM CSV reader
 instead (`read_raw_csv`).
 """
 
@@ -25,6 +26,9 @@ from saleslake.schema import RAW_TEXT_COLUMNS
 
 _BATCH_ROWS = 10_000
 
+# Files are cut into pieces of about this many characters so one large file is parsed by many tasks.
+CHUNK_CHARS = 64 * 1024 * 1024
+
 
 def normalize_name(name: str) -> str:
     """Header name as matched: trimmed, lower-cased, each space an underscore."""
@@ -54,6 +58,49 @@ def parse_csv_text(text: str | None, columns: Sequence[str] = RAW_TEXT_COLUMNS)
         yield [(fields[i] or None) if i is not None and i < n else None for i in index]
 
 
+def _record_end(text: str, start: int, parity: int, origin: int) -> tuple[int, int]:
+    """The end of the first record ending at or after `start`: just past a newline with an
+    even number of quotes since the start of the text (`parity` is the count's parity at
+    `origin`).  Returns (end, parity at end)."""
+    idx = text.find("\n", start)
+    while idx != -1:
+        parity ^= text.count('"', origin, idx) & 1
+        origin = idx
+        if parity == 0:
+            return idx + 1, 0
+        idx = text.find("\n", idx + 1)
+    return len(text), parity ^ (text.count('"', origin) & 1)
+
+
+def split_csv_text(text: str | None, chunk_chars: int = CHUNK_CHARS) -> list[str]:
+    """Cut one CSV text at record boundaries into pieces of about `chunk_chars`, each
+    starting with the header line, so the pieces parse to the same rows as the whole."""
+    if not text:
+        return []
+    text = text.lstrip("\ufeff")
+    header_end, _ = _record_end(text, 0, 0, 0)
+    header = text[:header_end]
+    if header_end < len(text) and not header.endswith("\n"):
+        header += "\n"
+    pieces, pos = [], header_end
+    while pos < len(text):
+        end = len(text) if pos + chunk_chars >= len(text) else _record_end(text, pos + chunk_chars, 0, pos)[0]
+        pieces.append(header + text[pos:end])
+        pos = end
+    return pieces or [header]
+
+
+def _splitter(content_col: str, name_col: str, chunk_chars: int):
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for text, name in zip(pdf[content_col], pdf[name_col]):
+                pieces = split_csv_text(text, chunk_chars)
+                if pieces:
+                    yield pd.DataFrame({content_col: pieces, name_col: [name] * len(pieces)})
+
+    return split
+
+
 def _parser(content_col: str, name_col: str, columns: Sequence[str], file_col: str):
     out_cols = list(columns) + [file_col]
 
@@ -78,10 +125,19 @@ def parse_csv_files(
     name_col: str = "file_name",
     columns: Sequence[str] = RAW_TEXT_COLUMNS,
     file_col: str = "file_name",
+    chunk_chars: int = CHUNK_CHARS,
 ) -> DataFrame:
-    """One row per data line of each file's text, columns aligned by header name, values untouched."""
+    """One row per data line of each file's text, columns aligned by header name, values untouched.
+
+    Each file is first cut at record boundaries into pieces of about
+    `chunk_chars` (each carrying the header); the pieces are spread over tasks
+    and parsed there, so a very large file is parsed in parallel.
+    """
     schema = parsed_schema(columns, file_col)
-    return files.select(content_col, name_col).mapInPandas(_parser(content_col, name_col, columns, file_col), schema)
+    piece_schema = f"`{content_col}` string, `{name_col}` string"
+    pieces = files.select(content_col, name_col).mapInPandas(_splitter(content_col, name_col, chunk_chars), piece_schema)
+    spread = pieces.repartition(files.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInPandas(_parser(content_col, name_col, columns, file_col), schema)
 
 
 def data_files(files: DataFrame, name_col: str = "file_name") -> DataFrame:
@@ -89,9 +145,9 @@ def data_files(files: DataFrame, name_col: str = "file_name") -> DataFrame:
     return files.filter(F.col(name_col).endswith(".csv"))
 
 
-def crawl_raw_files(files: DataFrame) -> DataFrame:
+def crawl_raw_files(files: DataFrame, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """Parse uploaded CSV files (name, content) into raw rows with the raw text columns and file name."""
-    return parse_csv_files(data_files(files))
+    return parse_csv_files(data_files(files), chunk_chars=chunk_chars)
 
 
 def read_raw_csv_files(spark: SparkSession, path: str, columns: Sequence[str] = RAW_TEXT_COLUMNS) -> DataFrame:

@@ -34,7 +34,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements, failed rules and the standard policy's verdict for each document."""
-    return rule_ledger.apply_policy(rule_ledger.ledger(_table(spark, folder, "documents")))
+    judged = rule_ledger.apply_policy(rule_ledger.ledger(_table(spark, folder, "documents")))
+    measured = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*measured, "n_lines", "n_upper", "failed")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,7 @@ from saleslake.llm.katz import END, RANGE_TOKENS, _ranges, read_blocks
 from saleslake.llm.text import mixed_hash, packed, unpacked, written
 
 WORDS = 5
+BLOCK_TOKENS = 400_000  # a task holds several arrays of this length
 SMALL = 100  # sets up to this size file one-deletion neighbourhoods
 
 _bounds = [1]
@@ -241,7 +242,7 @@ def link(docs: DataFrame) -> DataFrame:
     nothing.  Repeated rows are equal documents.  Null ids never name a component, unless nothing
     else is in it.
     """
-    blocks = written(read_blocks(docs.select("doc_id", F.lit(False).alias("held_out"), "text")), "sets-blocks")
+    blocks = written(read_blocks(docs.select("doc_id", F.lit(False).alias("held_out"), "text"), BLOCK_TOKENS), "sets-blocks")
     members = written(describe(blocks), "sets-members")
     first = F.min(F.struct("block", "place")).alias("first")
     classes = members.where("set_key is not null").groupBy("set_key").agg(first, F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from saleslake.llm.text import lower_words, mixed_hash, packed, text_groups, unpacked, word_hashes, written
 
 START, END = np.uint64(2), np.uint64(1)
-BLOCK_TOKENS = 1_500_000
+BLOCK_TOKENS = 1_000_000
 RANGE_TOKENS = 3_000_000
 DISCOUNTED = 5  # counts above this are taken as they are, but for `KEPT_BACK`
 KEPT_BACK = 0.1
@@ -66,8 +66,8 @@ def good_turing(of_count: list[int]) -> np.ndarray:
     return factors
 
 
-def read_blocks(docs: DataFrame) -> DataFrame:
-    """Blocks of tokenized documents from rows of (doc_id, held_out, text).
+def read_blocks(docs: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """Blocks of about `block_tokens` tokens from rows of (doc_id, held_out, text).
 
     Words are lower-cased (A-Z); every text, also a null or empty one, ends with one more token.
     """
@@ -89,13 +89,13 @@ def read_blocks(docs: DataFrame) -> DataFrame:
             ("lengths", pa.list_(pa.int32())), ("dictionary", pa.binary()), ("codes", pa.binary()),
         ])
         size = 0
-        for batch in text_groups(batches):
+        for batch in text_groups(batches, 1 << 20):
             ids += batch.column("doc_id").to_pylist()
             held += batch.column("held_out").to_pylist()
             for text in batch.column("text").to_pylist():
                 hashes.append(np.append(word_hashes(lower_words(text)), END))
                 size += len(hashes[-1])
-            if size >= BLOCK_TOKENS:
+            if size >= block_tokens:
                 yield block()
                 ids, held, hashes, made, size = [], [], [], made + 1, 0
         if ids:

@@ -108,7 +108,8 @@ class AttentionModel:
 def fit(texts: list[bytes], labels: np.ndarray, steps: int = 1500, batch: int = 128, seed: int = 5) -> AttentionModel:
     """Fit by Adam on batches of documents; without documents every score is 0.5."""
     rng = np.random.default_rng(seed)
-    rows, counts = passages(texts) if texts else (np.zeros((1, FEATURES), np.float32), np.array([1]))
+    parts = [passages(texts[i : i + 100]) for i in range(0, len(texts), 100)] or [passages([b""])]  # in parts, for memory
+    rows, counts = (np.concatenate(column) for column in zip(*parts))
     draw = lambda *shape: rng.normal(0, 1 / np.sqrt(shape[0]), shape)
     weights = {"E": draw(FEATURES, HIDDEN), "e": np.zeros(HIDDEN), "V": draw(HIDDEN, HIDDEN), "U": draw(HIDDEN, HIDDEN), "a": draw(HIDDEN), "w": np.zeros(HIDDEN), "b": np.array(0.0)}
     model = AttentionModel(weights, rows.mean(0), rows.std(0) + 0.02)

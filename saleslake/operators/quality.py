@@ -19,18 +19,9 @@ from saleslake.functions import strict_date, utc_date
 from saleslake.operators.clean import skip_unfinished_files
 from saleslake.schema import RAW_TEXT_COLUMNS, RAW_VALUE_COLUMNS
 
-# A dimension side larger than this is joined with a shuffle instead of broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 GENDERS = ("Male", "Female")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a side for broadcast only when it provably has at most `max_rows` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def _blank(c: Column) -> Column:
     return c.isNull() | (c == "")
 
@@ -41,7 +32,7 @@ def active_vocabulary(categories: DataFrame) -> DataFrame:
 
 def with_vocabulary_flag(raw: DataFrame, categories: DataFrame, col: str = "product_category") -> DataFrame:
     """Add `_in_vocab`: the trimmed category equals an active vocabulary entry (case-sensitive)."""
-    vocab = broadcast_if_small(active_vocabulary(categories))
+    vocab = active_vocabulary(categories)
     joined = raw.join(vocab, F.trim(F.col(col)) == F.col("_vocab"), "left")
     return joined.withColumn("_in_vocab", F.col("_vocab").isNotNull()).drop("_vocab")
 
@@ -119,7 +110,7 @@ def vocabulary_conformance(raw: DataFrame, categories: DataFrame) -> DataFrame:
     spellings = skip_unfinished_files(raw).groupBy("product_category").agg(F.count(F.lit(1)).alias("rows"))
     vocab = categories.select(folded(F.col("category")).alias("_key"), F.col("category").alias("matched"))
     keyed = spellings.withColumn("_key", folded(F.col("product_category")))
-    return keyed.join(broadcast_if_small(vocab), "_key", "left").select("product_category", "rows", "matched")
+    return keyed.join(vocab, "_key", "left").select("product_category", "rows", "matched")
 
 
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:

@@ -112,16 +112,13 @@ def render_outbox(requests: DataFrame, outcome: DataFrame, completions: DataFram
     answered = outcome.filter(F.col("status") == "ok").select("request_id")
     rows = requests.join(answered, "request_id", "inner").join(summary, "request_id", "inner").filter(F.col("summary").isNotNull())
     text = F.trim(F.col("request_text"))
-    body = F.regexp_replace(html_escape(F.col("summary")), r"\r?\n", "<br>\n")
-    html = F.concat(
-        F.lit("<html><body><h2>Data Insights</h2><p><strong>Request:</strong> "),
-        html_escape(text),
-        F.lit('</p><div class="summary">'),
-        body,
-        F.lit("</div><p>Generated at "),
-        F.lit(run_at.isoformat()),
-        F.lit("</p></body></html>"),
-    )
+    page = """<!doctype html>
+<title>Sales report</title>
+<h1>Your sales report</h1>
+<blockquote>%s</blockquote>
+<div style="white-space: pre-wrap">%s</div>
+<footer>Prepared %s</footer>"""
+    html = F.format_string(page, html_escape(text), html_escape(F.col("summary")), F.lit(run_at.isoformat()))
     return rows.select(
         "request_id",
         F.trim(F.col("stakeholder_email")).alias("send_to"),
@@ -159,7 +156,8 @@ def complete_batch(df: DataFrame, model: Callable[[list[str]], list[str]], promp
     """Call a caller-supplied model on each prompt, in Arrow batches on the executors.
 
     `model` takes a list of prompts and returns one completion JSON text per
-    prompt.  A failing batch yields an error per row instead of failing the job.
+    prompt.  If a batch fails or brings another number of answers, its prompts
+    are sent one by one; a prompt that fails then yields an error in its row.
     Write the result to a table before using it.
     """
     schema = T.StructType(
@@ -170,14 +168,22 @@ def complete_batch(df: DataFrame, model: Callable[[list[str]], list[str]], promp
         ]
     )
 
+    def ask(prompts: list[str]) -> tuple[list[str] | None, str | None]:
+        try:
+            out = list(model(prompts))
+        except Exception as e:  # the model service failed for these prompts
+            return None, f"{type(e).__name__}: {e}"
+        return (out, None) if len(out) == len(prompts) else (None, f"{len(out)} answers to {len(prompts)} prompts")
+
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             prompts = pdf[prompt_col].fillna("").tolist()
-            try:
-                out = list(model(prompts))
+            out, err = ask(prompts)
+            if out is None:
+                singly = [ask([prompt]) for prompt in prompts]
+                out, err = [o[0] if o else None for o, _ in singly], [e for _, e in singly]
+            else:
                 err = [None] * len(out)
-            except Exception as e:  # the model service failed for this batch
-                out, err = [None] * len(prompts), [f"{type(e).__name__}: {e}"[:500]] * len(prompts)
             yield pd.DataFrame({key: pdf[key], "completion": out, "error": err})
 
     return df.select(key, prompt_col).mapInPandas(call, schema)

@@ -49,24 +49,14 @@ def results_to_json(results: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-# Pages ending beyond this many rows are numbered by the distributed path.
-TOP_K_PAGE_LIMIT = 100_000
-
-
-def page_results(df: DataFrame, order: Sequence[Column], offset: int, size: int, top_k_limit: int = TOP_K_PAGE_LIMIT) -> DataFrame:
+def page_results(df: DataFrame, order: Sequence[Column], offset: int, size: int) -> DataFrame:
     """Rows offset+1 .. offset+size of a total order, with their 1-based position.
 
-    Early pages keep only the first offset+size rows, by per-task top-k heaps
-    (TakeOrderedAndProject), and number that bounded set.  Deeper pages sort
-    the whole result once across all tasks (range partitioning, checkpointed to
-    the shared folder), count rows per sorted partition, and give each row its
+    The whole result is sorted once across all tasks (range partitioning, checkpointed to
+    the shared folder).  Rows are counted per sorted partition, and each gets its
     partition's starting position plus its place within the partition, so no
     task ever holds more than its own partition.
     """
-    if offset + size <= top_k_limit:
-        top = df.orderBy(*order).limit(offset + size)
-        numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-        return numbered.filter(F.col("position") > offset).select("position", *df.columns)
     checkpoint_root(df.sparkSession)
     ranked = (
         df.orderBy(*order)

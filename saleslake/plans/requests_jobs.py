@@ -14,18 +14,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.operators import requests as rq
-from saleslake.plans.sql import row_counts
+from saleslake.plans.sql import run_all
 from saleslake.schema import PROCESSED_TABLE
 from saleslake.session import work_dir
 from saleslake.sources.tables import read_table
 
 
-def run_generated_sql(spark: SparkSession, with_sql: DataFrame, parallelism: int = 16) -> DataFrame:
-    """Run each distinct SQL text of valid requests; one row per text: sql_text, row_count, error."""
+def run_generated_sql(spark: SparkSession, with_sql: DataFrame, root: str, parallelism: int = 16) -> tuple[DataFrame, DataFrame]:
+    """Run each distinct SQL text of valid requests and store its rows under `root`.
+
+    Returns one row per text (sql_text, row_count, error) and one per text that
+    ran (sql_text, json), with its rows in order as a JSON array.
+    """
     texts = [r["sql_text"] for r in with_sql.filter(F.col("valid") & F.col("sql_text").isNotNull()).select("sql_text").distinct().collect()]
-    counts = row_counts(spark, texts, parallelism)
-    rows = [(q, n, err) for q, (n, err) in counts.items()]
-    return spark.createDataFrame(rows, "sql_text string, row_count bigint, error string")
+    outcome, rows = run_all(spark, texts, root, parallelism)
+    ran = spark.createDataFrame([(text, number, reason) for text, (number, reason) in outcome.items()], "sql_text string, query int, error string")
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("position", "record"))), lambda r: r["record"])
+    by_query = rows.groupBy("query").agg(F.count(F.lit(1)).alias("n"), F.array_join(in_order, ",\n  ").alias("records"))
+    joined = ran.join(by_query, "query", "left")
+    counts = joined.select("sql_text", F.when(F.col("error").isNull(), F.coalesce("n", F.lit(0))).alias("row_count"), "error")
+    array = F.coalesce(F.concat(F.lit("[\n  "), "records", F.lit("\n]")), F.lit("[]"))
+    return counts, joined.filter(F.col("error").isNull()).select("sql_text", array.alias("json"))
 
 
 def answer(
@@ -42,21 +51,26 @@ def answer(
     completions = spark.read.parquet(f"{root}/completions")
     checked = rq.validate_requests(rq.distinct_requests(requests))
     with_sql = rq.sql_requests(checked, completions).cache()
-    results = run_generated_sql(spark, with_sql)
+    results, texts = run_generated_sql(spark, with_sql, f"{root}/query-results")
     rq.outcomes(with_sql, results).write.mode("errorifexists").parquet(f"{root}/outcomes")
     outcome = spark.read.parquet(f"{root}/outcomes")
+    json = with_sql.join(texts, "sql_text").select("request_id", "json")
+    ran = with_sql.join(outcome.filter("status = 'ok'").select("request_id", "row_count"), "request_id")
+    rq.build_summary_prompts(ran, json).select(
+        "request_id", "row_count", F.coalesce("json", F.lit("[]")).alias("results"), "prompt"
+    ).write.mode("errorifexists").parquet(f"{root}/summary_prompts")
     rq.render_outbox(checked, outcome, completions, run_at).write.mode("errorifexists").parquet(f"{root}/outbox")
     with_sql.unpersist()
     return outcome, spark.read.parquet(f"{root}/outbox")
 
 
-def _run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _run(spark: SparkSession, tables_dir: str, root: str | None = None) -> tuple[DataFrame, DataFrame]:
     return answer(
         spark,
         read_table(spark, tables_dir, "requests"),
         read_table(spark, tables_dir, "model_replies"),
         read_table(spark, tables_dir, "sales_history"),
-        work_dir(spark, "requests"),
+        root or work_dir(spark, "requests"),
         dt.datetime.now(dt.timezone.utc).replace(microsecond=0),
     )
 
@@ -69,3 +83,10 @@ def request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def answer_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The outbox of rendered reports for every answered request."""
     return _run(spark, tables_dir)[1].select("request_id", "send_to", "subject", "html")
+
+
+def summary_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every request whose SQL ran: its rows as JSON and the prompt for the stakeholder summary."""
+    root = work_dir(spark, "requests")
+    _run(spark, tables_dir, root)
+    return spark.read.parquet(f"{root}/summary_prompts")

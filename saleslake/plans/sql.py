@@ -15,10 +15,14 @@ from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saleslake.operators.shaping import to_string_records
+from saleslake.session import work_dir
 from saleslake.sources.partitioned import write_results
 
+# quoted text and names, and comments
+_QUOTED = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/""", re.DOTALL)
 _QUERY_START = re.compile(r"^\s*(select|with)\b", re.IGNORECASE | re.DOTALL)
 _PARAM = re.compile(r"(?<![:\w]):([A-Za-z_]\w*)")
 
@@ -32,9 +36,10 @@ def check_read_only(sql: str) -> str:
     text = (sql or "").strip()
     if not text:
         raise NotAQuery("empty query")
-    if not _QUERY_START.match(text):
+    plain = _QUOTED.sub(" ", text)
+    if not _QUERY_START.match(plain):
         raise NotAQuery("only a single SELECT query may run")
-    if ";" in text:
+    if ";" in plain:
         raise NotAQuery("more than one statement")
     if "${" in text:
         raise NotAQuery("${...} would be rewritten by variable substitution; bind :parameters instead")
@@ -46,7 +51,8 @@ def run_sql(spark: SparkSession, query: str, database: str | None = None, args:
     text = check_read_only(query)
     if database:
         spark.catalog.setCurrentDatabase(database)
-    return spark.sql(f"SELECT * FROM ({text}) AS q", args=dict(args) if args else None)
+    # the bracket stands on its own line, as the text may end in a comment
+    return spark.sql(f"SELECT * FROM (\n{text}\n) AS q", args=dict(args) if args else None)
 
 
 def template_parameters(sql: str) -> set[str]:
@@ -64,21 +70,29 @@ def run_template(spark: SparkSession, sql: str, params: Mapping[str, object]) ->
     return run_sql(spark, sql, args=params)
 
 
-def row_counts(spark: SparkSession, queries: Iterable[str], parallelism: int = 16) -> dict[str, tuple[int | None, str | None]]:
-    """Run each distinct query as its own Spark job (several at once) and count its rows.
+RESULT_SCHEMA = "position bigint, record string, query int"
+
+
+def run_all(spark: SparkSession, queries: Iterable[str], root: str, parallelism: int = 16) -> tuple[dict[str, tuple[int | None, str | None]], DataFrame]:
+    """Run each distinct query as its own Spark job (several at once) and store its rows.
 
-    Returns query -> (row_count, None) or (None, reason).  A failing query never
+    Returns query -> (number, None) or (None, reason), and the rows of all
+    queries: query (its number), position and record, a JSON object of texts.  A
+    query counts as run once all its rows are written.  A failing one never
     stops the others.
     """
 
-    def one(q: str) -> tuple[str, tuple[int | None, str | None]]:
+    def one(numbered: tuple[int, str]) -> tuple[str, tuple[int | None, str | None]]:
+        number, query = numbered
         try:
-            return q, (run_sql(spark, q).count(), None)
+            records = to_string_records(run_sql(spark, query)).toDF("record")
+            rows = records.select(F.monotonically_increasing_id().alias("position"), F.to_json("record").alias("record"))
+            rows.write.parquet(f"{root}/query={number}")
+            return query, (number, None)
         except NotAQuery as e:
-            return q, (None, f"rejected: {e}")
+            return query, (None, f"rejected: {e}")
         except Exception as e:  # a query that does not analyse or fails at run time
-            first = str(e).strip().splitlines()[0] if str(e).strip() else type(e).__name__
-            return q, (None, f"failed: {first[:300]}")
+            return query, (None, f"failed: {str(e).strip() or type(e).__name__}")
 
     distinct = list(dict.fromkeys(queries))
     key = "spark.sql.runSQLOnFiles"
@@ -86,9 +100,19 @@ def row_counts(spark: SparkSession, queries: Iterable[str], parallelism: int = 1
     spark.conf.set(key, "false")
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            return dict(pool.map(one, distinct))
+            outcome = dict(pool.map(one, enumerate(distinct)))
     finally:
         spark.conf.set(key, before)
+    done = [f"{root}/query={number}" for number, _ in outcome.values() if number is not None]
+    rows = spark.read.schema(RESULT_SCHEMA).option("basePath", root).parquet(*done) if done else spark.createDataFrame([], RESULT_SCHEMA)
+    return outcome, rows
+
+
+def row_counts(spark: SparkSession, queries: Iterable[str], parallelism: int = 16) -> dict[str, tuple[int | None, str | None]]:
+    """Run the queries as `run_all` does; query -> (row_count, None) or (None, reason)."""
+    outcome, rows = run_all(spark, queries, work_dir(spark, "query-results"), parallelism)
+    counts = {r["query"]: r["count"] for r in rows.groupBy("query").count().collect()}
+    return {query: (None if number is None else counts.get(number, 0), reason) for query, (number, reason) in outcome.items()}
 
 
 def export_records(spark: SparkSession, query: str, output: str, run_id: str, database: str | None = None) -> DataFrame:

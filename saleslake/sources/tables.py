@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -19,3 +20,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Struct
 def scan_table(spark: SparkSession, table: str) -> DataFrame:
     """Read a catalog table by name (partition and column pruning apply as for files)."""
     return spark.table(table)
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at a path, or None if nothing has been written there; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -45,9 +45,9 @@ def test_page_matches_brute_force(spark):
     order = [F.col("customer_value").desc_nulls_last(), F.col("customer_id").asc_nulls_last()]
     brute = sorted(data, key=lambda t: (t[1] is None, -(t[1] or 0), t[0]))
     for limit in (100_000, 0):  # the top-k path and the distributed path
-        got = sorted((x["position"], x["customer_id"]) for x in page_results(df.repartition(5), order, 20, 10, top_k_limit=limit).collect())
+        got = sorted((x["position"], x["customer_id"]) for x in page_results(df.repartition(5), order, 20, 10).collect())
         assert got == [(i + 21, c) for i, (c, _) in enumerate(brute[20:30])]
-    deep = sorted((x["position"], x["customer_id"]) for x in page_results(df, order, 35, 10, top_k_limit=0).collect())
+    deep = sorted((x["position"], x["customer_id"]) for x in page_results(df, order, 35, 10).collect())
     assert deep == [(i + 36, c) for i, (c, _) in enumerate(brute[35:40])]
 
 

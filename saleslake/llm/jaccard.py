@@ -13,8 +13,9 @@ each of its segments, and only sets that meet under a key are compared element b
 * Small sets use about H / 2 segments and also file each segment with one element left out, so
   that segments which differ by a single element meet as well.
 
-Equal sets are put together first and take part once.  Within a key, all sets are first compared
-with its smallest; only sets that this does not put in one group are compared with the others.
+Equal sets are put together first and take part once.  Within a key, one set is first compared
+with all others, then another with those that are not in its group yet, and at last all that are
+still apart.  Pairs whose sizes and parity bits rule out enough common elements are left out.
 Groups of thousands of near copies so need about one comparison per document, and no link
 between groups is missed.
 """
@@ -26,13 +27,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.llm.katz import END, RANGE_TOKENS, _ranges, read_blocks
 from saleslake.llm.text import mixed_hash, packed, unpacked, written
 
 WORDS = 5
+PIVOT_ROUNDS = 2
 BLOCK_TOKENS = 400_000  # a task holds several arrays of this length
 SMALL = 100  # sets up to this size file one-deletion neighbourhoods
 
@@ -51,6 +53,14 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * (len(a) + len(b) - union) >= 80 * union
 
 
+def parity(elements: np.ndarray) -> np.ndarray:
+    """256 bits that say for each of as many ranges whether it holds an odd number of elements.
+
+    Two sets differ in at least as many elements as their bits do.
+    """
+    return np.packbits(np.bincount((elements >> np.uint64(56)).astype(np.int64), minlength=256) % 2 == 1).view(np.int64)
+
+
 def shingle_sets(block: dict) -> list[np.ndarray]:
     """The set of each document of a block, as sorted hashes: all sequences of `WORDS` words.
 
@@ -158,7 +168,7 @@ def choose_keys(blocks: DataFrame, counted: DataFrame, classes: DataFrame) -> Da
     Rows of kind `key` hold (key, set_key), those of kind `set` the elements of each set filed.
     Keys that only equal sets share are left out.
     """
-    schema = pa.schema([("kind", pa.string()), ("key", pa.int64()), ("set_key", pa.int64()), ("elements", pa.binary())])
+    schema = pa.schema([("kind", pa.string()), ("key", pa.int64()), ("set_key", pa.int64()), ("elements", pa.binary()), ("size", pa.int64()), ("parity", pa.list_(pa.int64()))])
 
     def choose(own: pa.Table, answers: pa.Table) -> pa.Table:
         block = own.to_pylist()[0]
@@ -187,13 +197,15 @@ def choose_keys(blocks: DataFrame, counted: DataFrame, classes: DataFrame) -> Da
             "kind": ["key"] * n + ["set"] * m, "key": pa.array([*pairs[0].tolist(), *[None] * m], pa.int64()),
             "set_key": pa.array(np.concatenate([pairs[1], set_keys[filed]]), pa.int64()),
             "elements": pa.array([*[None] * n, *[sets[i].tobytes() for i in filed]], pa.binary()),
+            "size": pa.array([*[None] * n, *[len(sets[i]) for i in filed]], pa.int64()),
+            "parity": pa.array([*[None] * n, *[parity(sets[i]).tolist() for i in filed]], pa.list_(pa.int64())),
         }, schema=schema)
 
     empty = lambda kind: F.lit(None).cast(kind)
     firsts = classes.select("block", empty("int").alias("range"), empty("binary").alias("counts"), "place", "copies", "set_key")
     answers = counted.select("block", "range", "counts", empty("int").alias("place"), empty("bigint").alias("copies"), empty("bigint").alias("set_key"))
     both = firsts.unionByName(answers)
-    return blocks.groupBy("block").cogroup(both.groupBy("block")).applyInArrow(choose, "kind string, key bigint, set_key bigint, elements binary")
+    return blocks.groupBy("block").cogroup(both.groupBy("block")).applyInArrow(choose, "kind string, key bigint, set_key bigint, elements binary, size bigint, parity array<bigint>")
 
 
 def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -234,6 +246,42 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
+def _grouped(keys: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, component) of all sets that are similar to another, found among sets under a common key.
+
+    In the first rounds every key has one of its sets compared with those that are not in its group
+    yet, another one in each round and the same for as many keys as possible.  The last round
+    compares all sets that share a key and are still in different groups.
+    """
+    links = tried = keys.select(F.col("set_key").alias("a"), F.col("set_key").alias("b")).limit(0)
+    groups = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    for turn in range(PIVOT_ROUNDS + 1):
+        placed = keys.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+        sizes = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+        largest = sizes.groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.max("n").alias("most"), F.sum("n").alias("all"))
+        rest = placed.join(largest.where("all > most"), "key").join(sets.select("set_key", "size", "parity"), "set_key")
+        rest = written(rest, "sets-open")
+        if rest.isEmpty():
+            return groups
+        last = turn == PIVOT_ROUNDS
+        member = F.struct("set_key", "component", "size", "parity").alias("x")
+        if last:
+            asked = rest.where("component <> largest").select("key", member)
+        else:
+            asked = rest.groupBy("key").agg(F.min_by(member, F.xxhash64("set_key", F.lit(turn))).alias("x"))
+        differing = sum((F.bit_count(F.get("x.parity", i).bitwiseXOR(F.get("parity", i))) for i in range(4)), F.lit(0))
+        possible = (F.col("x.component") != F.col("component")) & (9 * differing <= F.col("x.size") + F.col("size"))
+        others = rest.select(F.col("key").alias("key_"), "set_key", "component", "size", "parity")
+        pairs = asked.join(others, (F.col("key") == F.col("key_")) & possible)
+        pairs = pairs.select(F.least("x.set_key", "set_key").alias("a"), F.greatest("x.set_key", "set_key").alias("b")).distinct()
+        pairs = written(pairs.join(tried, ["a", "b"], "left_anti"), "sets-pairs")
+        links = links.unionByName(written(verify(pairs, sets), "sets-near"))
+        tried = tried.unionByName(pairs)
+        groups = components(links)
+        if last:
+            return groups
+
+
 def link(docs: DataFrame) -> DataFrame:
     """One row per document (doc_id, text): doc_id, n_shingles and component_id.
 
@@ -250,25 +298,9 @@ def link(docs: DataFrame) -> DataFrame:
     bits = ((blocks.agg(F.sum("tokens")).first()[0] or 0) // RANGE_TOKENS).bit_length()
     counted = written(count_keys(blocks, bits), "sets-counted")
     filed = written(choose_keys(blocks, counted, classes), "sets-filed", "kind")
-    keys, sets = filed.where("kind = 'key'").select("key", "set_key"), filed.where("kind = 'set'").select("set_key", "elements")
-
-    smallest = keys.groupBy("key").agg(F.min("set_key").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "a")
-    to_smallest = keys.join(smallest, "key").where("a <> set_key").select("a", F.col("set_key").alias("b")).distinct()
-    near = written(verify(to_smallest, sets), "sets-near")
-    groups = components(near)
-
-    # Keys whose sets are not all in one group yet: compare those outside its largest group with all others.
-    placed = keys.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    per_group = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-    open_keys = per_group.groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    rest = written(placed.join(open_keys.select("key", "largest"), "key"), "sets-open")
-    outside = rest.where("component <> largest").select("key", F.col("set_key").alias("a"), F.col("component").alias("of_a"))
-    others = rest.select("key", F.col("set_key").alias("b"), F.col("component").alias("of_b"))
-    across = outside.join(others, "key").where("of_a <> of_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    tried = to_smallest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = verify(across.join(tried, ["a", "b"], "left_anti"), sets)
-    groups = components(near.unionByName(more))
+    keys, sets = filed.where("kind = 'key'").select("key", "set_key"), filed.where("kind = 'set'").select("set_key", "elements", "size", "parity")
 
+    groups = _grouped(keys, sets)
     named = classes.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     by_set = named.join(names, "component").select("set_key", "component_id")

@@ -28,8 +28,8 @@ SQL_INSTRUCTION = (
     "Use only the table and columns listed. Return only the SQL."
 )
 SUMMARY_INSTRUCTION = (
-    "Summarise these query results for a business stakeholder. Give an executive summary, "
-    "key findings, actionable insights and any data-quality notes."
+    "Write a business-friendly summary of these query results for a stakeholder, under the headings "
+    "'Executive Summary', 'Key Findings', 'Actionable Insights' and 'Data Quality Notes'."
 )
 
 

@@ -36,6 +36,17 @@ def test_tokens_match_the_tokenizer_library(spark, odd_docs):
     assert bpe.decode(bpe.encode(odd_docs.limit(0))).count() == 0
 
 
+@pytest.mark.parametrize("at_once", [1, 24, 10**9])
+def test_merges_done_at_once_give_the_same_tokens(monkeypatch, at_once):
+    monkeypatch.setattr(bpe, "AT_ONCE", at_once)
+    encoder = bpe.BytePairEncoder(bpe.rank_file())
+    library = tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(encoder.tokens)}, special_tokens={})
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("aeinrst", k=rng.randint(0, 3000))) for _ in range(60)]
+    texts += ["a" * 5001, "ab" * 4000, " " * 3001 + "x", "=" * 999, " ", " a", "a ", None]
+    assert encoder.encode(texts) == [library.encode_ordinary(text or "") for text in texts]
+
+
 @pytest.mark.parametrize("rule", token_attribution.RULES)
 def test_section_tokens_add_up(odd_docs, rule):
     whole = {(r.doc_id, r.n): None for r in bpe.encode(odd_docs).select("doc_id", F.size("token_ids").alias("n")).distinct().collect()}

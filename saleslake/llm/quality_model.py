@@ -136,9 +136,11 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS)
     with the lowest hash of their text, so the choice does not depend on how the data lie.
     """
     known = labels.where("quality is not null").select("doc_id", F.col("quality").cast("double").alias("quality"))
-    joined = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id")
-    chosen = joined.withColumn("order", F.xxhash64(F.lit(3), "text")).orderBy("order", "quality").limit(max_docs)
-    bags = chosen.select("text", "quality").toArrow()
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("order", F.xxhash64(F.lit(3), "text"))
+    keys = ["order", "quality", "doc_id"]
+    chosen = texts.select("doc_id", "order").join(known, "doc_id").orderBy(keys).limit(max_docs)  # without the texts, which would be shuffled
+    own = texts.join(F.broadcast(chosen.select("doc_id", "order")), ["doc_id", "order"], "left_semi").dropDuplicates(["doc_id", "order"])
+    bags = own.join(F.broadcast(chosen), ["doc_id", "order"]).orderBy(keys).select("text", "quality").toArrow()
     return fit([t.encode() for t in bags["text"].to_pylist()], bags["quality"].to_numpy())
 
 

@@ -26,9 +26,14 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 SHORTEST_ASSIGNED, SHORTEST_ACCESS = 12, 18
 
 #: Words near which a credential may stand, and the strings looked at in the `REACH` characters
-#: after one: long, with both letters and digits.
+#: after one: long, with both letters and digits.  A string begins after an equals sign, as in
+#: NAME=value, or where the word is joined to it, as in token_value and /token/value.  An equals
+#: sign with a long string after it ends the one before it.
 SENSITIVE = re.compile(r"passw(?:or)?d|secret|token|api[_ -]?key|access[_ -]?key|private[_ -]?key|credential|auth|bearer|signature", re.IGNORECASE | re.ASCII)
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+JOINED = re.compile(r"[A-Za-z]*[_/-]")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-](?:[A-Za-z0-9+/_-]|=(?![A-Za-z0-9+/_-]{16})){15,}")
+BEGIN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]")
+LETTER, DIGIT = re.compile(r"[A-Za-z]"), re.compile(r"[0-9]")
 REACH = 60
 AROUND = 2000
 NOVEL_BITS = 5.0
@@ -66,13 +71,13 @@ def novelty(text: str, start: int, end: int) -> float:
 
 
 def _candidates(text: str) -> set[tuple[int, int]]:
-    near = set()
+    starts = set()
     for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, word.end()):
-            if m.start() > word.end() + REACH:
-                break
-            near.add(m.span())
-    return near
+        starts.update(m.start() for m in BEGIN.finditer(text, word.end(), word.end() + REACH + 1))
+        if joined := JOINED.match(text, word.end(), word.end() + REACH):
+            starts.add(joined.end())
+    spans = {m.span() for m in (CANDIDATE.match(text, start) for start in starts) if m}
+    return {(start, end) for start, end in spans if LETTER.search(text, start, end) and DIGIT.search(text, start, end)}
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:

@@ -89,6 +89,16 @@ def test_secrets():
     assert "Q7" not in secret_scan.redacted(text, secret_scan.find_secrets(text))
 
 
+@pytest.mark.parametrize("before, after", [
+    ("AWS_SECRET_ACCESS_KEY=", "\nREGION=north"), ("private_key=", ""), ("GET /file?signature=", "&part=2"), ("auth=", ";"),
+    ("token_", " "), ("https://example.com/credentials/", "?part=2"), ("bearer-", "."), ("the secret is in\nLONG_NAME_OF_A_SETTING=", "\n"),
+])
+def test_secrets_joined_to_their_names(before, after):
+    value = "f9Kx2LmQ8vZr4TnW7bYc"  # made up for the test
+    text = before + value + after
+    assert [(kind, text[start:end]) for kind, start, end in secret_scan.find_secrets(text)] == [("novel", value)]
+
+
 def test_secret_columns(odd_docs):
     assert all(r.secrets == [] for r in secret_scan.scan(odd_docs).collect())
     assert secret_scan.redact(odd_docs).exceptAll(odd_docs).count() == 0

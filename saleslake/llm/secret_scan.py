@@ -3,9 +3,9 @@
 Three kinds have a fixed form: values assigned to names such as `password` or `api_key`, access
 key ids, and long runs of hexadecimal digits.  The fourth kind, `novel`, needs no form.  Its
 candidates are strings that follow a sensitive word.  Each is compressed with a dictionary made
-of common code identifiers and of the text around it; a name, a word or a repeated value then
-costs few bytes, while a random credential costs about as many bits as it holds.  Candidates
-that cost more than `NOVEL_BITS` per character are reported.
+of common code identifiers and of the text around it, without the string's own copies; a name or
+a word then costs few bytes, while a random credential costs about as many bits as it holds.
+Candidates that cost `NOVEL_BITS` per character or more are reported wherever the text has them.
 """
 
 from __future__ import annotations
@@ -38,6 +38,10 @@ REACH = 60
 AROUND = 2000
 NOVEL_BITS = 5.0
 IDENTIFIERS = (
+    "algorithm attention available background category component configuration customer dataset device embedding extension "
+    "factory feature frontend gateway history language layer_norm max_length membership migration network notification "
+    "payment performance permission production profile purchase quantity schedule security segment sequence snapshot "
+    "storage subject tokenizer type_ids users workflow "
     "abstract access_key account address api_key application argument array assert async attribute auth authorization await "
     "base64 bearer boolean buffer callback certificate class client config connection const constructor content context "
     "continue controller cookie credential database default delete description dictionary directory document element "
@@ -60,14 +64,19 @@ def _size(compressor: zstandard.ZstdCompressor, text: str) -> int:
 def novelty(text: str, start: int, end: int) -> float:
     """Bits per character that `text[start:end]` adds to what stands around it.
 
-    The string itself is compressed after its left neighbour and that neighbour alone; the
-    difference is its marginal cost.
+    Other copies of the string do not count as surroundings.  It is compressed after its left
+    neighbour and that neighbour alone; the difference is its marginal cost.
     """
-    around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
-    primed = zstandard.ZstdCompressionDict(IDENTIFIERS + around.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    own, reach = text[start:end], AROUND + end - start
+    left, right = text[max(0, start - reach) : start].replace(own, " "), text[end : end + reach].replace(own, " ")
+    if start > reach:
+        left = left[len(own) :]  # may begin with the rest of a copy
+    if end + reach < len(text):
+        right = right[: -len(own)]
+    primed = zstandard.ZstdCompressionDict(IDENTIFIERS + (left + right).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     compressor = zstandard.ZstdCompressor(level=19, dict_data=primed, write_content_size=False, write_dict_id=False)
-    before = text[max(0, start - 24) : start]
-    return 8 * (_size(compressor, before + text[start:end]) - _size(compressor, before)) / (end - start)
+    before = left[-24:]
+    return 8 * (_size(compressor, before + own) - _size(compressor, before)) / len(own)
 
 
 def _candidates(text: str) -> set[tuple[int, int]]:
@@ -80,6 +89,15 @@ def _candidates(text: str) -> set[tuple[int, int]]:
     return {(start, end) for start, end in spans if LETTER.search(text, start, end) and DIGIT.search(text, start, end)}
 
 
+def _novel(text: str) -> list[tuple[int, int]]:
+    """Every place of each candidate that is novel where it first follows a sensitive word."""
+    first: dict[str, tuple[int, int]] = {}
+    for start, end in sorted(_candidates(text)):
+        first.setdefault(text[start:end], (start, end))
+    strings = [string for string, place in first.items() if novelty(text, *place) >= NOVEL_BITS]
+    return sorted((m.start(), m.end()) for string in strings for m in re.finditer(re.escape(string), text))
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """The (kind, start, end) of every secret, by start and then by kind; ends are exclusive.
 
@@ -90,10 +108,16 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span(2)) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= SHORTEST_ASSIGNED]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if m.end() - m.start() >= SHORTEST_ACCESS]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    formed = [(start, end) for _, start, end in found]
-    for start, end in _candidates(text):
-        if not any(a < end and start < b for a, b in formed) and novelty(text, start, end) >= NOVEL_BITS:
-            found.append(("novel", start, end))
+    formed, last = bytearray(len(text)), 0
+    for _, start, end in found:
+        formed[start:end] = b"\1" * (end - start)
+    for start, end in _novel(text):
+        if formed.find(1, start, end) >= 0:
+            continue
+        if start < last:  # overlapping strings are one secret
+            start = found.pop()[1]
+        last = max(last, end)
+        found.append(("novel", start, last))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 

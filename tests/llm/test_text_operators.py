@@ -99,6 +99,15 @@ def test_secrets_joined_to_their_names(before, after):
     assert [(kind, text[start:end]) for kind, start, end in secret_scan.find_secrets(text)] == [("novel", value)]
 
 
+def test_repeated_secrets_are_found_at_every_place():
+    value = "f9Kx2LmQ8vZr4TnW7bYc"  # made up for the test
+    lines = f"the api key is {value} here\n" * 3
+    for text in (f"auth_key is {value}\nconnect({value})", lines, lines * 100, f"AUTH={value}\n" + "plain words " * 500 + value, f'secret="{value}" then {value}'):
+        found = secret_scan.find_secrets(text)
+        assert [start for _, start, _ in found] == [m.start() for m in re.finditer(value, text)]
+        assert value not in secret_scan.redacted(text, found)
+
+
 def test_secret_columns(odd_docs):
     assert all(r.secrets == [] for r in secret_scan.scan(odd_docs).collect())
     assert secret_scan.redact(odd_docs).exceptAll(odd_docs).count() == 0

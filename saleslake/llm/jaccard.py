@@ -18,6 +18,9 @@ with all others, then another with those that are not in its group yet, and at l
 still apart.  Pairs whose sizes and parity bits rule out enough common elements are left out.
 Groups of thousands of near copies so need about one comparison per document, and no link
 between groups is missed.
+
+The number of links of each document needs every pair of different sets in a group.  It is counted
+on request, in blocks of sets that are compared by separate tasks; no pair becomes a row.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ from saleslake.llm.text import mixed_hash, packed, unpacked, written
 WORDS = 5
 PIVOT_ROUNDS = 2
 BLOCK_TOKENS = 400_000  # a task holds several arrays of this length
+BLOCK_SETS = 512  # sets of one group that are compared with as many others at once
 SMALL = 100  # sets up to this size file one-deletion neighbourhoods
 
 _bounds = [1]
@@ -282,9 +286,59 @@ def _grouped(keys: DataFrame, sets: DataFrame) -> DataFrame:
             return groups
 
 
-def link(docs: DataFrame) -> DataFrame:
+def similar_copies(sets: list[np.ndarray], copies: np.ndarray, side: np.ndarray | None = None) -> np.ndarray:
+    """For each set, the copies of all other sets that are similar to it; with `side`, of those on another side only."""
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    sizes, copies = np.array([len(s) for s in sets])[order], copies[order]
+    side = None if side is None else side[order]
+    distinct, codes = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
+    starts = np.append(0, np.cumsum(sizes))
+    held, found = np.zeros(len(distinct), dtype=bool), np.zeros(len(sets), dtype=np.int64)
+    for i, size in enumerate(sizes):
+        end = np.searchsorted(sizes, 5 * size // 4, side="right")  # larger sets have too few elements in common
+        if end <= i + 1:
+            continue
+        own = codes[starts[i] : starts[i + 1]]
+        held[own] = True
+        common = np.add.reduceat(held[codes[starts[i + 1] : starts[end]]], starts[i + 1 : end] - starts[i + 1], dtype=np.int64)
+        held[own] = False
+        near = 100 * common >= 80 * (size + sizes[i + 1 : end] - common)
+        if side is not None:
+            near &= side[i + 1 : end] != side[i]
+        found[i] += copies[i + 1 : end][near].sum()
+        found[i + 1 : end][near] += copies[i]
+    out = np.empty_like(found)
+    out[order] = found
+    return out
+
+
+def count_similar(groups: DataFrame, sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """(set_key, similar): how many documents have another set that is similar, for all sets in `groups`.
+
+    The sets of a group are dealt into blocks, and each pair of blocks is compared by itself.
+    """
+
+    def count(part: pa.Table) -> pa.Table:
+        within = part["low"][0] == part["high"][0]
+        elements = [np.frombuffer(x.as_py(), dtype=np.uint64) for x in part["elements"]]
+        similar_to = similar_copies(elements, part["copies"].to_numpy(), None if within else part["own"].to_numpy())
+        return pa.table({"set_key": part["set_key"], "similar": pa.array(similar_to, pa.int64())})
+
+    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_SETS)).cast("int").alias("blocks"))
+    dealt = groups.withColumnRenamed("node", "set_key").join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("set_key"), "blocks").cast("int"))
+    dealt = dealt.join(sets.select("set_key", "elements"), "set_key").join(classes.select("set_key", "copies"), "set_key")
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "set_key", "elements", "copies")
+    counted = dealt.groupBy("component", "low", "high").applyInArrow(count, "set_key bigint, similar bigint")
+    return counted.groupBy("set_key").agg(F.sum("similar").alias("similar"))
+
+
+def link(docs: DataFrame, count_links: bool = False) -> DataFrame:
     """One row per document (doc_id, text): doc_id, n_shingles and component_id.
 
+    With `count_links` also n_links, the number of other documents with a similarity of 0.8 or
+    more, equal ones included.
+
     component_id is the smallest doc_id that similar documents lead to, step by step, the
     document's own included.  Words are lower-cased (A-Z).  Null and blank texts are linked with
     nothing.  Repeated rows are equal documents.  Null ids never name a component, unless nothing
@@ -303,5 +357,9 @@ def link(docs: DataFrame) -> DataFrame:
     groups = _grouped(keys, sets)
     named = classes.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    by_set = named.join(names, "component").select("set_key", "component_id")
-    return members.join(by_set, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    by_set = named.join(names, "component").select("set_key", "component_id", "copies")
+    columns = ["doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")]
+    if count_links:
+        by_set = by_set.join(count_similar(groups, sets, classes), "set_key", "left")
+        columns.append(F.coalesce(F.col("copies") - 1 + F.coalesce("similar", F.lit(0)), F.lit(0)).alias("n_links"))
+    return members.join(by_set, "set_key", "left").select(columns)

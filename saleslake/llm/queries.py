@@ -64,8 +64,8 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents that share 80 % of their five-word sequences, directly or through others."""
-    return jaccard.link(_table(spark, folder, "documents").select("doc_id", "text"))
+    """Documents that share 80 % of their five-word sequences, directly or through others, and with how many each does."""
+    return jaccard.link(_table(spark, folder, "documents").select("doc_id", "text"), count_links=True)
 
 
 def section_tokens(spark: SparkSession, folder: str) -> DataFrame:

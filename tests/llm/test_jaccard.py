@@ -60,6 +60,22 @@ def test_groups_match_comparison_of_all_pairs(spark, rows):
     assert len({component for _, component in expected.values()}) < len(rows) * 0.8
 
 
+@pytest.mark.parametrize("block_sets", [3, 512])
+def test_links_match_comparison_of_all_pairs(spark, rows, monkeypatch, block_sets):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", block_sets)
+    rng = random.Random(8)
+    base = [f"v{i}" for i in range(150)]
+    near = [" ".join(base[:at] + ["other"] + base[at + 1 :]) for at in rng.choices(range(150), k=40)]  # many texts, each similar to all others
+    docs = rows + [(10_000 + i, text) for i, text in enumerate(near)]
+    sets = {}
+    for doc_id, text in docs:
+        words = (text or "").lower().split()
+        sets[doc_id] = {tuple(words[i : i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
+    expected = {a: sum(a != b and len(x) > 0 and 100 * len(x & y) >= 80 * len(x | y) for b, y in sets.items()) for a, x in sets.items()}
+    got = {r.doc_id: r.n_links for r in jaccard.link(spark.createDataFrame(docs, "doc_id bigint, text string"), count_links=True).collect()}
+    assert got == expected and min(got[10_000 + i] for i in range(40)) >= 39
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = "a passage of more than five words"
     got = jaccard.link(spark.createDataFrame([(4, text), (4, text), (2, text.upper()), (None, text), (None, None)], "doc_id bigint, text string")).collect()

@@ -3,7 +3,8 @@
 A table turns every unit vector by its own pseudo-random rotation, three rounds of random signs
 and a fast Hadamard transform, and files it under the signed axis that it then lies nearest to.
 A query looks not only at its own axis but at the `probes` nearest ones of each table.  What it
-finds there is ranked by the exact cosine of the original vectors.
+finds there is ranked by the exact cosine of the original vectors.  Queries that find too few that
+way, as in small tables or far from where most vectors crowd, are compared with all vectors.
 
 The rotations depend only on a seed, so there is nothing to fit.  On vectors spread evenly over
 64 dimensions, the hardest case, 4 tables with 32 probes find 97 % of the true five nearest or more.
@@ -18,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from saleslake.llm.text import written
+
 BLOCK = 8192
 
 
@@ -99,14 +102,12 @@ def best(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()), "score": pa.array(columns[2], pa.float64())})
 
 
-def search(vectors: DataFrame, queries: DataFrame, k: int = 5, tables: int = 4, probes: int = 32) -> DataFrame:
-    """The k nearest rows of `vectors` found for each row of `queries`: query_id, rank, vec_id, score.
+def _nearest(index: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """The k nearest vectors of each query among those filed under its cells: query_id, rank, vec_id, score.
 
-    Both have vec_id and embedding.  Every usable vector is indexed.  A query never finds a row
-    with its own id; repeated ids count once, with their best score.  A full cell is searched in
-    blocks, each by a task of its own, so one crowded direction does not hold up a task.
+    A full cell is searched in blocks, each by a task of its own, so one crowded direction does
+    not hold up a task.
     """
-    index, asked = _filed(vectors, tables, 1), _filed(queries, tables, probes)
     # at most one row per table and signed axis
     sizes = F.broadcast(index.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK)).cast("int").alias("blocks")))
     index = index.join(sizes, "cell").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
@@ -122,3 +123,19 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, tables: int = 4,
     near = pairs.applyInArrow(found, "query_id bigint, vec_id bigint, score double").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def search(vectors: DataFrame, queries: DataFrame, k: int = 5, tables: int = 4, probes: int = 32) -> DataFrame:
+    """The k nearest rows of `vectors` found for each row of `queries`: query_id, rank, vec_id, score.
+
+    Both have vec_id and embedding.  Every usable vector is indexed.  A query never finds a row
+    with its own id; repeated ids count once, with their best score.  Only if there are fewer than
+    k other ids does a query get fewer rows.
+    """
+    near = written(_nearest(_filed(vectors, tables, 1), _filed(queries, tables, probes), k), "neighbours")
+    served = near.where(F.col("rank") == k).select("query_id")
+    short = written(queries.join(served, F.col("vec_id") == F.col("query_id"), "left_anti"), "queries-short")
+    if short.isEmpty():
+        return near
+    everywhere = lambda rows: rows.select(F.lit(0).alias("cell"), "vec_id", "embedding")
+    return near.join(served, "query_id", "left_semi").unionByName(_nearest(everywhere(vectors), everywhere(short), k))

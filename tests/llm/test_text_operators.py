@@ -157,6 +157,20 @@ def test_vectors(spark):
     assert (got[0][1], got[0][2]) == (1999, 2000)  # a tie
 
 
+def test_queries_far_from_all_vectors_find_enough(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 100)
+    rng = np.random.default_rng(3)
+    crowd = rng.normal(size=64)
+    rows = [(i, (crowd + 0.01 * rng.normal(size=64)).tolist()) for i in range(1, 400)] + [(1000 + i, rng.normal(size=64).tolist()) for i in range(20)]
+    for some, asked in ((rows, "vec_id >= 1000"), (rows[-4:], "true")):
+        vectors = vector_search.usable(spark.createDataFrame(some, "vec_id bigint, embedding array<double>"))
+        got = {}
+        for r in vector_search.search(vectors, vectors.where(asked)).collect():
+            got.setdefault(r.query_id, []).append(r.vec_id)
+        assert set(got) == {i for i, _ in some if i >= 1000}
+        assert all(len(set(found)) == min(5, len(some) - 1) for found in got.values())
+
+
 def test_quality_model_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")

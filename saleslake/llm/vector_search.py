@@ -80,10 +80,14 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 
 def best(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """The k nearest candidates of each query, ties to the smaller id; never the query itself."""
+    """The k nearest candidates of each query, ties to the smaller id; never the query itself.
+
+    Candidates with the same id are one, with its best score.
+    """
     own, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
     order = np.argsort(ids, kind="stable")
-    ids, rows = ids[order], np.array(candidates["embedding"].to_pylist())[order]
+    rows = np.array(candidates["embedding"].to_pylist())[order]
+    ids, firsts = np.unique(ids[order], return_index=True)
     asked = np.array(queries["embedding"].to_pylist())
     lengths = np.sqrt(np.einsum("nd,nd->n", rows, rows))
     out = []
@@ -91,6 +95,8 @@ def best(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         some, these = asked[start : start + 256], own[start : start + 256]
         # einsum adds up every pair in the same order, so equal vectors get equal scores
         scores = np.einsum("qd,nd->qn", some, rows) / (np.sqrt(np.einsum("qd,qd->q", some, some))[:, None] * lengths)
+        if len(ids) < len(rows):
+            scores = np.maximum.reduceat(scores, firsts, axis=1)
         scores[these[:, None] == ids] = -np.inf
         n = min(k, len(ids))
         least = np.partition(scores, len(ids) - n, axis=1)[:, len(ids) - n]

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -157,6 +158,13 @@ def test_vectors(spark):
     assert (got[0][1], got[0][2]) == (1999, 2000)  # a tie
 
 
+def test_repeated_vectors_leave_room_for_others():
+    table = lambda rows: pa.table({"vec_id": [i for i, _ in rows], "embedding": [v for _, v in rows]})
+    candidates = [(7, [1.0, 0.1])] * 9 + [(7, [0.0, 1.0]), (3, [1.0, 0.2]), (4, [1.0, 0.3]), (5, [1.0, 0.4])]
+    found = vector_search.best(table([(1, [1.0, 0.0])]), table(candidates), 3)
+    assert found["vec_id"].to_pylist() == [7, 3, 4]
+
+
 def test_queries_far_from_all_vectors_find_enough(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK", 100)
     rng = np.random.default_rng(3)

@@ -19,9 +19,9 @@ def _fold(n: int) -> F.Column:
 
 
 def katz_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each text is under a word-pair backoff model learned from nine tenths of the documents."""
+    """How likely each text is under a backoff model of up to three words, learned from nine tenths of the documents."""
     docs = _table(spark, folder, "documents").select("doc_id", (_fold(10) == 0).alias("held_out"), "text")
-    return katz.score_texts(docs, order=2)
+    return katz.score_texts(docs, order=3)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

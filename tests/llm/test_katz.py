@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from saleslake.llm import katz
+from saleslake.llm import katz, queries
 
 START = "<start>"
 
@@ -78,3 +78,12 @@ def test_scores_match_direct_calculation(spark, rows, order):
 
 def test_empty_table(spark):
     assert katz.score_texts(spark.createDataFrame([], "doc_id bigint, held_out boolean, text string")).count() == 0
+
+
+def test_the_query_uses_two_words_of_context(spark, scratch):
+    rows = [(i, ("a b c " if i % 2 else "d b e ") * 20) for i in range(60)]  # what follows b depends on the word before it
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").select("doc_id", (queries._fold(10) == 0).alias("held_out"), "text")
+    scores = lambda found: {r.doc_id: round(r.score, 9) for r in found.collect()}
+    got = scores(queries.katz_scores(spark, scratch))
+    assert got == scores(katz.score_texts(docs, order=3)) != scores(katz.score_texts(docs, order=2))

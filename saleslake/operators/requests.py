@@ -144,8 +144,11 @@ def build_sql_prompts(requests: DataFrame, schema: T.StructType, table: str = PR
 
 
 def build_summary_prompts(requests: DataFrame, results: DataFrame) -> DataFrame:
-    """Add `prompt`: the request and its results as JSON, asking for a stakeholder summary."""
-    joined = requests.join(results.select("request_id", "json"), "request_id", "left")
+    """Add `prompt`: the request and its results as JSON, asking for a stakeholder summary.
+
+    A request with several rows in `results` gets a prompt for each; their other columns are kept.
+    """
+    joined = requests.join(results, "request_id", "left")
     return joined.withColumn(
         "prompt",
         F.format_string("%s\nRequest: %s\nResults: %s", F.lit(SUMMARY_INSTRUCTION), F.trim("request_text"), F.coalesce("json", F.lit("[]"))),

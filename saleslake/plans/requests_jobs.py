@@ -4,13 +4,14 @@ Generated SQL can only be planned on the driver, so the distinct SQL texts of
 valid requests (one per request at most, never data rows) are gathered there
 and each runs as its own distributed Spark job, several at a time.  Every step
 writes its table (completions, outcomes, outbox) before the next one reads it.
+Summary prompts hold whole results, so they are made last and only on request.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslake.operators import requests as rq
@@ -20,21 +21,34 @@ from saleslake.session import work_dir
 from saleslake.sources.tables import read_table
 
 
+#: About how many characters of results one prompt holds; a larger result is spread over several.
+PROMPT_CHARS = 64_000_000
+
+
 def run_generated_sql(spark: SparkSession, with_sql: DataFrame, root: str, parallelism: int = 16) -> tuple[DataFrame, DataFrame]:
     """Run each distinct SQL text of valid requests and store its rows under `root`.
 
-    Returns one row per text (sql_text, row_count, error) and one per text that
-    ran (sql_text, json), with its rows in order as a JSON array.
+    Returns one row per text (sql_text, query, row_count, error) and the stored
+    rows of all that ran (query, position, record).
     """
     texts = [r["sql_text"] for r in with_sql.filter(F.col("valid") & F.col("sql_text").isNotNull()).select("sql_text").distinct().collect()]
     outcome, rows = run_all(spark, texts, root, parallelism)
     ran = spark.createDataFrame([(text, number, reason) for text, (number, reason) in outcome.items()], "sql_text string, query int, error string")
+    counts = ran.join(rows.groupBy("query").agg(F.count(F.lit(1)).alias("n")), "query", "left")
+    return counts.select("sql_text", "query", F.when(F.col("error").isNull(), F.coalesce("n", F.lit(0))).alias("row_count"), "error"), rows
+
+
+def result_texts(rows: DataFrame) -> DataFrame:
+    """The rows of each query in order as JSON arrays of about `PROMPT_CHARS` characters at most: query, n_rows, json."""
+    sized = rows.withColumn("writer", F.shiftright("position", 33)).withColumn("chars", F.length("record").cast("long"))
+    earlier = Window.partitionBy("query").orderBy("writer").rowsBetween(Window.unboundedPreceding, -1)  # a row per task that wrote
+    before = sized.groupBy("query", "writer").agg(F.sum("chars").alias("all")).select("query", "writer", F.coalesce(F.sum("all").over(earlier), F.lit(0)).alias("before"))
+    own = Window.partitionBy("query", "writer").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = sized.withColumn("upto", F.sum("chars").over(own)).join(before, ["query", "writer"])
+    placed = placed.withColumn("part", F.floor((F.col("before") + F.col("upto") - F.col("chars")) / F.lit(PROMPT_CHARS)))
     in_order = F.transform(F.array_sort(F.collect_list(F.struct("position", "record"))), lambda r: r["record"])
-    by_query = rows.groupBy("query").agg(F.count(F.lit(1)).alias("n"), F.array_join(in_order, ",\n  ").alias("records"))
-    joined = ran.join(by_query, "query", "left")
-    counts = joined.select("sql_text", F.when(F.col("error").isNull(), F.coalesce("n", F.lit(0))).alias("row_count"), "error")
-    array = F.coalesce(F.concat(F.lit("[\n  "), "records", F.lit("\n]")), F.lit("[]"))
-    return counts, joined.filter(F.col("error").isNull()).select("sql_text", array.alias("json"))
+    parts = placed.groupBy("query", "part").agg(F.count(F.lit(1)).alias("n_rows"), F.array_join(in_order, ",\n  ").alias("records"))
+    return parts.select("query", "n_rows", F.concat(F.lit("[\n  "), "records", F.lit("\n]")).alias("json"))
 
 
 def answer(
@@ -44,27 +58,32 @@ def answer(
     zone: DataFrame,
     root: str,
     run_at: dt.datetime,
+    prompts: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """Write completions, outcomes and outbox under `root`; return (outcomes, outbox) read back."""
+    """Write completions, outcomes and outbox under `root`; return (outcomes, outbox) read back.
+
+    With `prompts`, summary prompts are written after them.
+    """
     zone.createOrReplaceTempView(PROCESSED_TABLE)
     rq.latest_completions(replies).write.mode("errorifexists").parquet(f"{root}/completions")
     completions = spark.read.parquet(f"{root}/completions")
     checked = rq.validate_requests(rq.distinct_requests(requests))
     with_sql = rq.sql_requests(checked, completions).cache()
-    results, texts = run_generated_sql(spark, with_sql, f"{root}/query-results")
+    results, rows = run_generated_sql(spark, with_sql, f"{root}/query-results")
     rq.outcomes(with_sql, results).write.mode("errorifexists").parquet(f"{root}/outcomes")
     outcome = spark.read.parquet(f"{root}/outcomes")
-    json = with_sql.join(texts, "sql_text").select("request_id", "json")
-    ran = with_sql.join(outcome.filter("status = 'ok'").select("request_id", "row_count"), "request_id")
-    rq.build_summary_prompts(ran, json).select(
-        "request_id", "row_count", F.coalesce("json", F.lit("[]")).alias("results"), "prompt"
-    ).write.mode("errorifexists").parquet(f"{root}/summary_prompts")
     rq.render_outbox(checked, outcome, completions, run_at).write.mode("errorifexists").parquet(f"{root}/outbox")
+    if prompts:
+        ran = with_sql.join(outcome.filter("status = 'ok'").select("request_id"), "request_id")
+        texts = ran.join(results.select("sql_text", "query"), "sql_text").join(result_texts(rows), "query").select("request_id", "n_rows", "json")
+        rq.build_summary_prompts(ran, texts).select(
+            "request_id", F.coalesce("n_rows", F.lit(0)).alias("row_count"), F.coalesce("json", F.lit("[]")).alias("results"), "prompt"
+        ).write.mode("errorifexists").parquet(f"{root}/summary_prompts")
     with_sql.unpersist()
     return outcome, spark.read.parquet(f"{root}/outbox")
 
 
-def _run(spark: SparkSession, tables_dir: str, root: str | None = None) -> tuple[DataFrame, DataFrame]:
+def _run(spark: SparkSession, tables_dir: str, root: str | None = None, prompts: bool = False) -> tuple[DataFrame, DataFrame]:
     return answer(
         spark,
         read_table(spark, tables_dir, "requests"),
@@ -72,6 +91,7 @@ def _run(spark: SparkSession, tables_dir: str, root: str | None = None) -> tuple
         read_table(spark, tables_dir, "sales_history"),
         root or work_dir(spark, "requests"),
         dt.datetime.now(dt.timezone.utc).replace(microsecond=0),
+        prompts,
     )
 
 
@@ -86,7 +106,10 @@ def answer_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def summary_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every request whose SQL ran: its rows as JSON and the prompt for the stakeholder summary."""
+    """For every request whose SQL ran: its rows as JSON and the prompt for the stakeholder summary.
+
+    A result too large for one prompt gives several rows, each with the next of its rows.
+    """
     root = work_dir(spark, "requests")
-    _run(spark, tables_dir, root)
+    _run(spark, tables_dir, root, prompts=True)
     return spark.read.parquet(f"{root}/summary_prompts")

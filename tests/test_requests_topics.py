@@ -79,6 +79,24 @@ def test_outcomes_and_outbox(spark, small_dir, scratch, request_tables):
     assert written.filter("request_id = 4 AND stage = 'sql'").first()["attempt"] == 2
 
 
+def test_large_results_are_spread_over_prompts(spark, small_dir, scratch, monkeypatch):
+    # a made-up request whose SQL returns raw rows
+    requests = spark.createDataFrame([(1, "All sales", "ana@example.com"), (2, "None", "bo@example.com")], "request_id bigint, request_text string, stakeholder_email string")
+    sql = "SELECT transaction_id FROM processed_zone"
+    replies = spark.createDataFrame([(1, "sql", 1, _choice(f"{sql} ORDER BY transaction_id"), None), (2, "sql", 1, _choice(f"{sql} WHERE false"), None)], f"request_id bigint, stage string, attempt int, choices {REPLY}, error string")
+    zone = spark.read.parquet(f"{small_dir}/sales_history.parquet")
+    ids = sorted(r[0] for r in zone.select("transaction_id").collect())
+    for limit, several in ((10**8, False), (5000, True)):
+        monkeypatch.setattr(requests_jobs, "PROMPT_CHARS", limit)
+        outcome, _ = requests_jobs.answer(spark, requests, replies, zone, f"{scratch}/{limit}", dt.datetime(2024, 12, 1), prompts=True)
+        assert {r.request_id: r.row_count for r in outcome.collect()} == {1: len(ids), 2: 0}
+        prompts = spark.read.parquet(f"{scratch}/{limit}/summary_prompts").collect()
+        parts = [[row["transaction_id"] for row in json.loads(r.results)] for r in prompts if r.request_id == 1]
+        assert [x for part in sorted(parts) for x in part] == ids and (len(parts) > 1) == several
+        assert all(len(r.results) < limit + 2000 + 4 * r.row_count and len(json.loads(r.results)) == r.row_count for r in prompts)
+        assert [r.results for r in prompts if r.request_id == 2] == ["[]"]
+
+
 def test_fences_and_semicolons_are_stripped(spark):
     df = spark.createDataFrame([("```sql\nSELECT 1;\n```",), ("SELECT 2 ;;",), ("```\nSELECT 3\n```",)], "c string")
     from saleslake.functions import strip_code_fences

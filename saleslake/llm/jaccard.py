@@ -111,7 +111,7 @@ def file_keys(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarra
         filings.append(2 * holder + guest)
         small = BOUNDS[band + 1] - 1 <= SMALL
         needed[guest::2] = np.where(small, np.iinfo(np.int64).max, DIFFERING[band] + 1)
-        short = small[owner]
+        short = (small & (DIFFERING[band] > 0))[owner]  # without, only equal sets are similar
         keys.append(mixed_hash(place[at[short]], sums[at[short]] - spread[short]))
         filings.append(2 * owner[short] + guest)
     return np.concatenate(keys), np.concatenate(filings), needed

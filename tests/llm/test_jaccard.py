@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from saleslake.llm import jaccard
@@ -76,6 +77,12 @@ def test_links_match_comparison_of_all_pairs(spark, rows, monkeypatch, block_set
     assert got == expected and min(got[10_000 + i] for i in range(40)) >= 39
 
 
+def test_different_short_texts_share_no_key():
+    sets = [np.array([n], dtype=np.uint64) for n in np.random.default_rng(9).integers(1, 1 << 62, 500)]
+    keys, filings, _ = jaccard.file_keys(sets)
+    assert len(np.unique(keys)) == len(np.unique(np.stack([keys.view(np.int64), filings // 2]), axis=1).T)
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = "a passage of more than five words"
     got = jaccard.link(spark.createDataFrame([(4, text), (4, text), (2, text.upper()), (None, text), (None, None)], "doc_id bigint, text string")).collect()

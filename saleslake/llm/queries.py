@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.llm import bpe, jaccard, katz, mixture, quality_model, rule_ledger, secret_scan, token_attribution, vector_search
+from saleslake.llm import bpe, clustering, conversation_repair, jaccard, katz, license_scan, mixture, quality_model, rule_ledger, secret_scan, token_attribution, vector_search
 from saleslake.llm.text import written
 
 
@@ -77,3 +79,36 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mixture with target weights takes of each document."""
     sizes = written(mixture.sized(_table(spark, folder, "documents")).select("doc_id", "source", "size"), "sizes")
     return mixture.mix(sizes).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each vector, how far it lies from its centroid, and how tight the clusters are."""
+    clusters, centroids = clustering.cluster(_table(spark, folder, "embeddings"))
+    spread = {r.cluster: r.inertia for r in clusters.groupBy("cluster").agg(F.try_sum("distance").alias("inertia")).collect()}  # a row per centroid
+    of_cluster = lambda values, kind: F.get(F.array(*[F.lit(v) for v in values]).cast(f"array<{kind}>"), F.col("cluster"))
+    digests = [sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    return clusters.select(
+        "vec_id", "cluster", "distance", of_cluster([spread.get(i) for i in range(len(centroids))], "bigint").alias("cluster_inertia"),
+        F.lit(sum(v or 0 for v in spread.values())).cast("long").alias("inertia"), of_cluster(digests, "string").alias("centroid_sha256"),
+    )
+
+
+def conversation_audits(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What is wrong with each conversation, its cheapest repair, and a digest of the result."""
+    reports = written(conversation_repair.diagnose(turns, conversations), "conversation-reports")
+    digests = conversation_repair.digests(conversation_repair.apply_edits(turns, reports)).withColumnRenamed("conv_id", "id")
+    found = reports.join(digests, F.col("conv_id").eqNullSafe(F.col("id")), "left")
+    return found.select(*reports.columns, F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Which license notices each document holds, and where the three common phrases stand."""
+    found = license_scan.scan(_table(spark, folder, "documents"))
+    phrases = F.filter("notices", lambda n: n["notice"] < len(license_scan.PHRASES))
+    starts = F.transform(phrases, lambda n: n["start"])
+    labels = lambda notices: F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("notices", lambda n: n["share"])), F.lit(0.0)).alias("score"),
+    )

@@ -15,9 +15,10 @@ each of its segments, and only sets that meet under a key are compared element b
 
 Equal sets are put together first and take part once.  Within a key, one set is first compared
 with all others, then another with those that are not in its group yet, and at last all that are
-still apart.  Pairs whose sizes and parity bits rule out enough common elements are left out.
-Groups of thousands of near copies so need about one comparison per document, and no link
-between groups is missed.
+still apart, each pair under one of the first keys that it shares.  Pairs whose sizes and parity
+bits rule out enough common elements are left out before any elements are fetched.  Groups of
+thousands of near copies so need about one comparison per document, and no link between groups is
+missed.
 
 The number of links of each document needs every pair of different sets in a group.  It is counted
 on request, in blocks of sets that are compared by separate tasks; no pair becomes a row.
@@ -25,12 +26,12 @@ on request, in blocks of sets that are compared by separate tasks; no pair becom
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.llm.katz import END, RANGE_TOKENS, _ranges, read_blocks
@@ -39,7 +40,9 @@ from saleslake.llm.text import mixed_hash, packed, unpacked, written
 WORDS = 5
 PIVOT_ROUNDS = 2
 BLOCK_TOKENS = 400_000  # a task holds several arrays of this length
-BLOCK_SETS = 512  # sets of one group that are compared with as many others at once
+BLOCK_SETS = 2048  # sets of one group that are compared with as many others at once
+BLOCK_ELEMENTS = 2_000_000  # and how many elements they have at most, but for a single larger set
+EARLIER = 16  # keys of a set that are looked at to see whether a pair was tried before
 SMALL = 100  # sets up to this size file one-deletion neighbourhoods
 
 _bounds = [1]
@@ -65,6 +68,19 @@ def parity(elements: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount((elements >> np.uint64(56)).astype(np.int64), minlength=256) % 2 == 1).view(np.int64)
 
 
+def sketch(elements: np.ndarray) -> np.ndarray:
+    """Such bits for as many ranges as the set has elements, or up to four times as many."""
+    width = max(8, len(elements).bit_length() + 1)
+    return np.bincount((elements >> np.uint64(64 - width)).astype(np.int64), minlength=1 << width) % 2 == 1
+
+
+def may_be_similar(a: bytes, b: bytes, elements: int) -> bool:
+    """Whether two sets with so many elements in all can be similar, by their packed sketches."""
+    x, y = sorted((np.unpackbits(np.frombuffer(bits, dtype=np.uint8)) for bits in (a, b)), key=len)
+    y = np.bitwise_xor.reduce(y.reshape(len(x), -1), axis=1)
+    return 9 * np.count_nonzero(x != y) <= elements
+
+
 def shingle_sets(block: dict) -> list[np.ndarray]:
     """The set of each document of a block, as sorted hashes: all sequences of `WORDS` words.
 
@@ -172,7 +188,7 @@ def choose_keys(blocks: DataFrame, counted: DataFrame, classes: DataFrame) -> Da
     Rows of kind `key` hold (key, set_key), those of kind `set` the elements of each set filed.
     Keys that only equal sets share are left out.
     """
-    schema = pa.schema([("kind", pa.string()), ("key", pa.int64()), ("set_key", pa.int64()), ("elements", pa.binary()), ("size", pa.int64()), ("parity", pa.list_(pa.int64()))])
+    schema = pa.schema([("kind", pa.string()), ("key", pa.int64()), ("set_key", pa.int64()), ("elements", pa.binary()), ("size", pa.int64()), ("parity", pa.list_(pa.int64())), ("sketch", pa.binary())])
 
     def choose(own: pa.Table, answers: pa.Table) -> pa.Table:
         block = own.to_pylist()[0]
@@ -203,26 +219,35 @@ def choose_keys(blocks: DataFrame, counted: DataFrame, classes: DataFrame) -> Da
             "elements": pa.array([*[None] * n, *[sets[i].tobytes() for i in filed]], pa.binary()),
             "size": pa.array([*[None] * n, *[len(sets[i]) for i in filed]], pa.int64()),
             "parity": pa.array([*[None] * n, *[parity(sets[i]).tolist() for i in filed]], pa.list_(pa.int64())),
+            "sketch": pa.array([*[None] * n, *[np.packbits(sketch(sets[i])).tobytes() for i in filed]], pa.binary()),
         }, schema=schema)
 
     empty = lambda kind: F.lit(None).cast(kind)
     firsts = classes.select("block", empty("int").alias("range"), empty("binary").alias("counts"), "place", "copies", "set_key")
     answers = counted.select("block", "range", "counts", empty("int").alias("place"), empty("bigint").alias("copies"), empty("bigint").alias("set_key"))
     both = firsts.unionByName(answers)
-    return blocks.groupBy("block").cogroup(both.groupBy("block")).applyInArrow(choose, "kind string, key bigint, set_key bigint, elements binary, size bigint, parity array<bigint>")
+    return blocks.groupBy("block").cogroup(both.groupBy("block")).applyInArrow(choose, "kind string, key bigint, set_key bigint, elements binary, size bigint, parity array<bigint>, sketch binary")
 
 
 def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set keys whose sets are similar."""
+    """The pairs (a, b) of set keys whose sets are similar; elements are fetched only where sketches allow it."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            of = lambda name: (np.frombuffer(x.as_py(), dtype=np.uint64) for x in batch.column(name))
-            yield batch.select(["a", "b"]).filter(pa.array([similar(x, y) for x, y in zip(of("x"), of("y"))], pa.bool_()))
+    def keep(test: Callable[..., bool], *columns: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values = zip(*(batch.column(name) for name in columns))
+                yield batch.select(["a", "b"]).filter(pa.array([test(*(v.as_py() for v in row)) for row in values], pa.bool_()))
 
-    with_a = pairs.join(sets.select(F.col("set_key").alias("a"), F.col("elements").alias("x")), "a")
-    with_b = with_a.join(sets.select(F.col("set_key").alias("b"), F.col("elements").alias("y")), "b")
-    return with_b.select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint")
+        return run
+
+    def beside(pairs: DataFrame, column: str) -> DataFrame:
+        of = lambda end: sets.select(F.col("set_key").alias(end), F.col(column).alias(f"{column}_{end}"), F.col("size").alias(f"size_{end}"))
+        return pairs.join(of("a"), "a").join(of("b"), "b").withColumn("all", F.col("size_a") + F.col("size_b"))
+
+    sketched = beside(pairs, "sketch").select("a", "b", "sketch_a", "sketch_b", "all")
+    possible = sketched.mapInArrow(keep(may_be_similar, "sketch_a", "sketch_b", "all"), "a bigint, b bigint")
+    exact = keep(lambda x, y: similar(np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)), "elements_a", "elements_b")
+    return beside(possible, "elements").select("a", "b", "elements_a", "elements_b").mapInArrow(exact, "a bigint, b bigint")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -250,6 +275,34 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
+def _met(asked: DataFrame, rest: DataFrame, *conditions: Column) -> DataFrame:
+    """The pairs (a, b) of the sets asked (key, x) and others under the same key that may be similar."""
+    both = F.col("x.size") + F.col("size")
+    differing = sum((F.bit_count(F.get("x.parity", i).bitwiseXOR(F.get("parity", i))) for i in range(4)), F.lit(0))
+    possible = [F.col("key") == F.col("key_"), F.col("x.component") != F.col("component"), 9 * F.abs(F.col("x.size") - F.col("size")) <= both, 9 * differing <= both]
+    pairs = asked.join(rest.withColumnRenamed("key", "key_"), [*possible, *conditions])
+    return pairs.select(F.least("x.set_key", "set_key").alias("a"), F.greatest("x.set_key", "set_key").alias("b"))
+
+
+def pairs_with_one(rest: DataFrame, turn: int) -> DataFrame:
+    """One set of each key, another in each turn, with those under the key that are not in its group."""
+    one = F.min_by(F.struct("set_key", "component", "size", "parity"), F.xxhash64("set_key", F.lit(turn)))
+    return _met(rest.groupBy("key").agg(one.alias("x")), rest)
+
+
+def pairs_apart(rest: DataFrame) -> DataFrame:
+    """All pairs that share a key and are in different groups, though not again for every key they share.
+
+    A pair is passed over where both sets have a common key among the few before this one.  Its
+    first common key has none before it, so there the pair is always tried.
+    """
+    before = Window.partitionBy("set_key").orderBy("key").rowsBetween(-EARLIER, -1)
+    rest = rest.withColumn("earlier", F.collect_list("key").over(before))
+    asked = rest.where("component <> largest").select("key", F.struct("set_key", "component", "size", "parity", "earlier").alias("x"))
+    once = (F.col("component") == F.col("largest")) | (F.col("x.set_key") < F.col("set_key"))
+    return _met(asked, rest, once, ~F.arrays_overlap("x.earlier", "earlier"))
+
+
 def _grouped(keys: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, component) of all sets that are similar to another, found among sets under a common key.
 
@@ -268,16 +321,7 @@ def _grouped(keys: DataFrame, sets: DataFrame) -> DataFrame:
         if rest.isEmpty():
             return groups
         last = turn == PIVOT_ROUNDS
-        member = F.struct("set_key", "component", "size", "parity").alias("x")
-        if last:
-            asked = rest.where("component <> largest").select("key", member)
-        else:
-            asked = rest.groupBy("key").agg(F.min_by(member, F.xxhash64("set_key", F.lit(turn))).alias("x"))
-        differing = sum((F.bit_count(F.get("x.parity", i).bitwiseXOR(F.get("parity", i))) for i in range(4)), F.lit(0))
-        possible = (F.col("x.component") != F.col("component")) & (9 * differing <= F.col("x.size") + F.col("size"))
-        others = rest.select(F.col("key").alias("key_"), "set_key", "component", "size", "parity")
-        pairs = asked.join(others, (F.col("key") == F.col("key_")) & possible)
-        pairs = pairs.select(F.least("x.set_key", "set_key").alias("a"), F.greatest("x.set_key", "set_key").alias("b")).distinct()
+        pairs = (pairs_apart(rest) if last else pairs_with_one(rest, turn)).distinct()
         pairs = written(pairs.join(tried, ["a", "b"], "left_anti"), "sets-pairs")
         links = links.unionByName(written(verify(pairs, sets), "sets-near"))
         tried = tried.unionByName(pairs)
@@ -324,8 +368,9 @@ def count_similar(groups: DataFrame, sets: DataFrame, classes: DataFrame) -> Dat
         similar_to = similar_copies(elements, part["copies"].to_numpy(), None if within else part["own"].to_numpy())
         return pa.table({"set_key": part["set_key"], "similar": pa.array(similar_to, pa.int64())})
 
-    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_SETS)).cast("int").alias("blocks"))
-    dealt = groups.withColumnRenamed("node", "set_key").join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("set_key"), "blocks").cast("int"))
+    groups = groups.withColumnRenamed("node", "set_key").join(sets.select("set_key", "size"), "set_key")
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / F.lit(BLOCK_SETS), F.sum("size") / F.lit(BLOCK_ELEMENTS))).cast("int")
+    dealt = groups.join(groups.groupBy("component").agg(blocks.alias("blocks")), "component").withColumn("own", F.pmod(F.xxhash64("set_key"), "blocks").cast("int"))
     dealt = dealt.join(sets.select("set_key", "elements"), "set_key").join(classes.select("set_key", "copies"), "set_key")
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "set_key", "elements", "copies")
@@ -352,7 +397,7 @@ def link(docs: DataFrame, count_links: bool = False) -> DataFrame:
     bits = ((blocks.agg(F.sum("tokens")).first()[0] or 0) // RANGE_TOKENS).bit_length()
     counted = written(count_keys(blocks, bits), "sets-counted")
     filed = written(choose_keys(blocks, counted, classes), "sets-filed", "kind")
-    keys, sets = filed.where("kind = 'key'").select("key", "set_key"), filed.where("kind = 'set'").select("set_key", "elements", "size", "parity")
+    keys, sets = filed.where("kind = 'key'").select("key", "set_key"), filed.where("kind = 'set'").select("set_key", "elements", "size", "parity", "sketch")
 
     groups = _grouped(keys, sets)
     named = classes.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))

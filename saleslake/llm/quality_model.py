@@ -23,6 +23,7 @@ from saleslake.llm.text import text_groups
 
 MAX_TRAINING_DOCS = 4000
 PASSAGE_BYTES = 400
+PIECE_BYTES = 2000 * PASSAGE_BYTES  # text that is encoded at once; arrays take some 50 times as much
 HIDDEN = 24
 
 # Kinds of bytes: one for each ASCII punctuation mark, and one each for the rest.
@@ -48,6 +49,9 @@ def passages(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     empty passage.  Features: shares of the kinds of bytes, shares of pairs of neighbouring
     coarse kinds, the passage's length, and how alike its bytes are (high where words repeat).
     """
+    if len(texts) == 1 and len(texts[0]) > PIECE_BYTES:
+        parts = [passages([texts[0][at : at + PIECE_BYTES]]) for at in range(0, len(texts[0]), PIECE_BYTES)]
+        return np.concatenate([rows for rows, _ in parts]), sum(counts for _, counts in parts)
     sizes = np.array([len(t) for t in texts], dtype=np.int64)
     counts = np.maximum(-(-sizes // PASSAGE_BYTES), 1)
     first = np.cumsum(counts) - counts
@@ -154,7 +158,7 @@ def score(docs: DataFrame, model: AttentionModel, keep_text: bool = True) -> Dat
     schema = docs.select(columns).withColumn("score", F.lit(0.0)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_groups(batches):
+        for batch in text_groups(batches, PIECE_BYTES):
             rows, counts = passages([(t or "").encode() for t in batch.column("text").to_pylist()])
             scores = pa.array(model.forward(rows, counts)["score"], pa.float64())
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in columns], scores], [*columns, "score"])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from saleslake.session import work_dir
 
+ROW_GROUP_BYTES = 16 << 20  # a task that writes long texts holds one row group
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BLANKS = " \t\n\x0b\f\r"
 
@@ -46,7 +47,7 @@ def written(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.partitionBy(*partition_by).parquet(path)
+        df.write.partitionBy(*partition_by).option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from saleslake.llm import jaccard
+from saleslake.llm.text import lower_words, word_hashes
 
 
 def direct(rows):
@@ -88,3 +90,43 @@ def test_repeated_rows_and_empty_table(spark):
     got = jaccard.link(spark.createDataFrame([(4, text), (4, text), (2, text.upper()), (None, text), (None, None)], "doc_id bigint, text string")).collect()
     assert sorted(map(str, map(tuple, got))) == sorted(["(4, 3, 2)", "(4, 3, 2)", "(2, 3, 2)", "(None, 3, 2)", "(None, 0, None)"])
     assert jaccard.link(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_pairs_of_near_copies_are_tried_few_times(spark):
+    """Texts that share most of their keys, but are not similar enough to be in one group."""
+    rng = random.Random(10)
+    base = [f"v{i}" for i in range(600)]
+    texts = []
+    for _ in range(30):
+        copy = list(base)
+        for at in rng.sample(range(600), 16):
+            copy[at] = f"w{rng.random()}"
+        texts.append(" ".join(copy))
+    words = [np.array(word_hashes(lower_words(t))) for t in texts]
+    sets = []
+    for own in words:
+        longer = own
+        for k in range(1, 5):
+            longer = jaccard.mixed_hash(longer[:-1], own[k:])
+        sets.append(np.unique(longer))
+    keys, filings, _ = jaccard.file_keys(sets)
+    rows = sorted({(int(k), int(f) // 2) for k, f in zip(keys.view(np.int64), filings)})
+    held = Counter(k for k, _ in rows)
+    shared = {k for k, n in held.items() if n > 1}
+    open_ = [(k, i, i, 0, len(sets[i]), [0, 0, 0, 0]) for k, i in rows if k in shared]
+    rest = spark.createDataFrame(open_, "key bigint, set_key bigint, component bigint, largest bigint, size bigint, parity array<bigint>")
+    pairs = jaccard.pairs_apart(rest).collect()
+    assert len(set(pairs)) == 30 * 29 // 2 and len(pairs) < 4 * len(set(pairs))
+    assert len(pairs) < sum(n * (n - 1) // 2 for n in held.values()) / 8
+
+
+def test_sketches_never_rule_out_similar_sets():
+    rng = np.random.default_rng(11)
+    for size in (3, 40, 500, 511, 513, 3000):
+        own = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2))
+        for changed in (0, size // 10, size // 2):
+            other = np.unique(np.concatenate([own[changed:], rng.integers(0, 1 << 63, changed, dtype=np.uint64)]))
+            packed = [np.packbits(jaccard.sketch(s)).tobytes() for s in (own, other)]
+            possible = jaccard.may_be_similar(*packed, len(own) + len(other))
+            assert possible >= jaccard.similar(own, other)
+            assert not possible or changed <= size // 10 or size < 10

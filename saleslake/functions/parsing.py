@@ -11,14 +11,15 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns end in \z, as $ would allow a line end after the value.
 # yyyy-MM-dd with a two-digit month and day; a valid calendar day is checked separately.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # An optional minus sign and digits.
-PLAIN_INT_PATTERN = r"^-?[0-9]+$"
+PLAIN_INT_PATTERN = r"^-?[0-9]+\z"
 # An optional minus sign, digits and at most one decimal point followed by digits.
-PLAIN_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # One address local@domain.tld: no spaces, commas, semicolons or second '@'.
-EMAIL_PATTERN = r"^[^@\s;,]+@[^@\s;,]+\.[^@\s;,.]+$"
+EMAIL_PATTERN = r"^[^@\s;,]+@[^@\s;,]+\.[^@\s;,.]+\z"
 
 
 def _col(c) -> Column:
@@ -76,9 +77,13 @@ def html_escape(c) -> Column:
 
 
 def strip_code_fences(c) -> Column:
-    """Remove surrounding ``` fences (with a language tag), trailing semicolons and spaces."""
+    """Remove surrounding ``` fences, trailing semicolons and spaces.
+
+    A word after the opening fence is its language tag if it is `sql` or ends the line, but never
+    the first word of the query itself.
+    """
     c = F.trim(_col(c))
-    c = F.regexp_replace(c, r"^\s*```[A-Za-z0-9_+-]*[ \t]*\r?\n?", "")
+    c = F.regexp_replace(c, r"^\s*```((?i:sql)(?![A-Za-z0-9_])|(?!(?i:select|with)\b)[A-Za-z0-9_+-]+(?=[ \t]*\r?\n))?\s*", "")
     c = F.regexp_replace(c, r"\s*```\s*$", "")
     c = F.regexp_replace(c, r"[\s;]+$", "")
     return F.trim(c)

@@ -21,8 +21,8 @@ from saleslake.session import work_dir
 from saleslake.sources.tables import read_table
 
 
-#: About how many characters of results one prompt holds; a larger result is spread over several.
-PROMPT_CHARS = 64_000_000
+#: A result of more characters than this does not go into one value of a table; only its request fails.
+VALUE_CHARS = 500_000_000
 
 
 def run_generated_sql(spark: SparkSession, with_sql: DataFrame, root: str, parallelism: int = 16) -> tuple[DataFrame, DataFrame]:
@@ -39,16 +39,15 @@ def run_generated_sql(spark: SparkSession, with_sql: DataFrame, root: str, paral
 
 
 def result_texts(rows: DataFrame) -> DataFrame:
-    """The rows of each query in order as JSON arrays of about `PROMPT_CHARS` characters at most: query, n_rows, json."""
-    sized = rows.withColumn("writer", F.shiftright("position", 33)).withColumn("chars", F.length("record").cast("long"))
-    earlier = Window.partitionBy("query").orderBy("writer").rowsBetween(Window.unboundedPreceding, -1)  # a row per task that wrote
-    before = sized.groupBy("query", "writer").agg(F.sum("chars").alias("all")).select("query", "writer", F.coalesce(F.sum("all").over(earlier), F.lit(0)).alias("before"))
-    own = Window.partitionBy("query", "writer").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = sized.withColumn("upto", F.sum("chars").over(own)).join(before, ["query", "writer"])
-    placed = placed.withColumn("part", F.floor((F.col("before") + F.col("upto") - F.col("chars")) / F.lit(PROMPT_CHARS)))
+    """The rows of each query in order as one JSON array: query, n_rows, json.
+
+    json is null if it would exceed `VALUE_CHARS`.
+    """
+    sizes = rows.groupBy("query").agg(F.count(F.lit(1)).alias("n_rows"), F.sum(F.length("record") + F.lit(4)).alias("chars"))
+    fitting = rows.join(sizes.where(F.col("chars") <= VALUE_CHARS), "query", "left_semi")
     in_order = F.transform(F.array_sort(F.collect_list(F.struct("position", "record"))), lambda r: r["record"])
-    parts = placed.groupBy("query", "part").agg(F.count(F.lit(1)).alias("n_rows"), F.array_join(in_order, ",\n  ").alias("records"))
-    return parts.select("query", "n_rows", F.concat(F.lit("[\n  "), "records", F.lit("\n]")).alias("json"))
+    texts = fitting.groupBy("query").agg(F.concat(F.lit("[\n  "), F.array_join(in_order, ",\n  "), F.lit("\n]")).alias("json"))
+    return sizes.join(texts, "query", "left").select("query", "n_rows", "json")
 
 
 def answer(
@@ -76,9 +75,9 @@ def answer(
     if prompts:
         ran = with_sql.join(outcome.filter("status = 'ok'").select("request_id"), "request_id")
         texts = ran.join(results.select("sql_text", "query"), "sql_text").join(result_texts(rows), "query").select("request_id", "n_rows", "json")
-        rq.build_summary_prompts(ran, texts).select(
-            "request_id", F.coalesce("n_rows", F.lit(0)).alias("row_count"), F.coalesce("json", F.lit("[]")).alias("results"), "prompt"
-        ).write.mode("errorifexists").parquet(f"{root}/summary_prompts")
+        results_text = F.when(F.col("n_rows").isNull(), "[]").otherwise(F.col("json"))
+        asked = rq.build_summary_prompts(ran, texts).select("request_id", F.coalesce("n_rows", F.lit(0)).alias("row_count"), results_text.alias("results"), "prompt")
+        asked.withColumn("prompt", F.when(F.col("results").isNotNull(), F.col("prompt"))).write.mode("errorifexists").parquet(f"{root}/summary_prompts")
     with_sql.unpersist()
     return outcome, spark.read.parquet(f"{root}/outbox")
 
@@ -108,7 +107,7 @@ def answer_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def summary_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every request whose SQL ran: its rows as JSON and the prompt for the stakeholder summary.
 
-    A result too large for one prompt gives several rows, each with the next of its rows.
+    One row per request.  A result too large for one value leaves both null; its rows are stored all the same.
     """
     root = work_dir(spark, "requests")
     _run(spark, tables_dir, root, prompts=True)

@@ -3,7 +3,8 @@
 Only single read-only queries are run.  A text is first checked to start with
 SELECT or WITH and to hold no statement separator, and is then run only as a
 subquery (`SELECT ... FROM (<text>) AS q`), which Spark cannot parse unless the
-text is a query, so DDL and DML never execute.  While a batch of generated
+text is a query, so DDL and DML never execute.  Functions that call Java methods and
+TRANSFORM ... USING, which starts a program, are refused.  While a batch of generated
 queries runs, SQL directly on files (parquet.`/path`) is switched off, so a
 query reaches only registered tables; storage permissions remain the real guard.
 """
@@ -24,6 +25,10 @@ from saleslake.sources.partitioned import write_results
 # quoted text and names, and comments
 _QUOTED = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/""", re.DOTALL)
 _QUERY_START = re.compile(r"^\s*(select|with)\b", re.IGNORECASE | re.DOTALL)
+# functions that call any Java method, also with a quoted name
+_JAVA_CALL = re.compile(r"""\b(reflect|try_reflect|java_method)[`"]?\s*\(""", re.IGNORECASE)
+# a program named after USING; a join has a bracket there
+_PROGRAM = re.compile(r"\busing\s*r?''", re.IGNORECASE)
 _PARAM = re.compile(r"(?<![:\w]):([A-Za-z_]\w*)")
 
 
@@ -31,6 +36,18 @@ class NotAQuery(ValueError):
     """The text is not a single read-only SELECT."""
 
 
+def _without_texts(sql: str) -> str:
+    """The SQL with comments as blanks and text as ''; quoted names stay."""
+
+    def shown(quoted: re.Match) -> str:
+        text = quoted[0]
+        if text[0] == "`" or text[0] == '"' and text[1:-1].isidentifier():
+            return text
+        return " " if text[0] in "-/" else "''"
+
+    return _QUOTED.sub(shown, sql)
+
+
 def check_read_only(sql: str) -> str:
     """Return the text if it is one SELECT (or WITH ... SELECT); raise NotAQuery otherwise."""
     text = (sql or "").strip()
@@ -41,6 +58,11 @@ def check_read_only(sql: str) -> str:
         raise NotAQuery("only a single SELECT query may run")
     if ";" in plain:
         raise NotAQuery("more than one statement")
+    named = _without_texts(text)
+    if _JAVA_CALL.search(named):
+        raise NotAQuery("functions that call Java methods may not run")
+    if _PROGRAM.search(named):
+        raise NotAQuery("a query may not start programs")
     if "${" in text:
         raise NotAQuery("${...} would be rewritten by variable substitution; bind :parameters instead")
     return text

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from saleslake.operators import requests as rq
 from saleslake.operators import topics as t
+from saleslake.plans.sql import NotAQuery, check_read_only
 from saleslake.plans import requests_jobs, topic_jobs
 from saleslake.schema import PROCESSED_SCHEMA
 
@@ -79,35 +80,57 @@ def test_outcomes_and_outbox(spark, small_dir, scratch, request_tables):
     assert written.filter("request_id = 4 AND stage = 'sql'").first()["attempt"] == 2
 
 
-def test_large_results_are_spread_over_prompts(spark, small_dir, scratch, monkeypatch):
+def test_each_request_has_one_prompt_with_its_whole_result(spark, small_dir, scratch, monkeypatch):
     # a made-up request whose SQL returns raw rows
-    requests = spark.createDataFrame([(1, "All sales", "ana@example.com"), (2, "None", "bo@example.com")], "request_id bigint, request_text string, stakeholder_email string")
+    requests = spark.createDataFrame([(1, "All sales", "ana@example.com"), (2, "None", "bo@example.com"), (3, "One", "cy@example.com")], "request_id bigint, request_text string, stakeholder_email string")
     sql = "SELECT transaction_id FROM processed_zone"
-    replies = spark.createDataFrame([(1, "sql", 1, _choice(f"{sql} ORDER BY transaction_id"), None), (2, "sql", 1, _choice(f"{sql} WHERE false"), None)], f"request_id bigint, stage string, attempt int, choices {REPLY}, error string")
+    texts = {1: f"{sql} ORDER BY transaction_id", 2: f"{sql} WHERE false", 3: f"{sql} LIMIT 1"}
+    replies = spark.createDataFrame([(i, "sql", 1, _choice(text), None) for i, text in texts.items()], f"request_id bigint, stage string, attempt int, choices {REPLY}, error string")
     zone = spark.read.parquet(f"{small_dir}/sales_history.parquet")
     ids = sorted(r[0] for r in zone.select("transaction_id").collect())
-    for limit, several in ((10**8, False), (5000, True)):
-        monkeypatch.setattr(requests_jobs, "PROMPT_CHARS", limit)
+    for limit in (requests_jobs.VALUE_CHARS, 5000):
+        monkeypatch.setattr(requests_jobs, "VALUE_CHARS", limit)
         outcome, _ = requests_jobs.answer(spark, requests, replies, zone, f"{scratch}/{limit}", dt.datetime(2024, 12, 1), prompts=True)
-        assert {r.request_id: r.row_count for r in outcome.collect()} == {1: len(ids), 2: 0}
+        assert {r.request_id: r.row_count for r in outcome.collect()} == {1: len(ids), 2: 0, 3: 1}
         prompts = spark.read.parquet(f"{scratch}/{limit}/summary_prompts").collect()
-        parts = [[row["transaction_id"] for row in json.loads(r.results)] for r in prompts if r.request_id == 1]
-        assert [x for part in sorted(parts) for x in part] == ids and (len(parts) > 1) == several
-        assert all(len(r.results) < limit + 2000 + 4 * r.row_count and len(json.loads(r.results)) == r.row_count for r in prompts)
-        assert [r.results for r in prompts if r.request_id == 2] == ["[]"]
+        assert {r.request_id: r.row_count for r in prompts} == {1: len(ids), 2: 0, 3: 1} and len(prompts) == 3
+        held = {r.request_id: r for r in prompts}
+        if limit == 5000:  # too large a result leaves the others alone
+            assert held[1].results is None and held[1].prompt is None
+        else:
+            assert [row["transaction_id"] for row in json.loads(held[1].results)] == ids and held[1].results in held[1].prompt
+        assert held[2].results == "[]" and len(json.loads(held[3].results)) == 1 and held[3].results in held[3].prompt
 
 
 def test_fences_and_semicolons_are_stripped(spark):
-    df = spark.createDataFrame([("```sql\nSELECT 1;\n```",), ("SELECT 2 ;;",), ("```\nSELECT 3\n```",)], "c string")
     from saleslake.functions import strip_code_fences
 
-    assert [r[0] for r in df.select(strip_code_fences("c")).collect()] == ["SELECT 1", "SELECT 2", "SELECT 3"]
+    cases = {
+        "```sql\nSELECT 1;\n```": "SELECT 1", "SELECT 2 ;;": "SELECT 2", "```\nSELECT 3\n```": "SELECT 3", "```SELECT 4```": "SELECT 4",
+        "```sql SELECT 5```": "SELECT 5", "```SELECT\n6```": "SELECT\n6", "```spark-sql\r\nSELECT 7\r\n```": "SELECT 7", "```with\nq AS (SELECT 8) TABLE q```": "with\nq AS (SELECT 8) TABLE q",
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "c string")
+    assert {r[0]: r[1] for r in df.select("c", strip_code_fences("c")).collect()} == cases
+
+
+@pytest.mark.parametrize("query", [
+    "SELECT reflect('java.lang.Math', 'abs', 1)", "SELECT `java_method`('java.lang.Math', 'abs', 1)", "SELECT 1 WHERE Try_Reflect /* x */ ('a', 'b') = 1",
+    "SELECT TRANSFORM (1) USING 'cat' AS (x)", 'SELECT "reflect"(1)', "WITH q AS (SELECT system.builtin.reflect('a', 'b')) SELECT * FROM q",
+])
+def test_queries_cannot_leave_spark(query):
+    with pytest.raises(NotAQuery):
+        check_read_only(query)
+
+
+def test_harmless_queries_with_such_words_run():
+    for query in ("SELECT 'reflect(x)' AS reflect", "SELECT transform(a, x -> x + 1) FROM t JOIN u USING (id)", "SELECT reflect FROM t -- java_method('x')"):
+        assert check_read_only(query) == query
 
 
 def test_email_rule(spark):
     from saleslake.functions import valid_email
 
-    cases = {"a@b.co": True, " A@B.CO ": True, "a@b": False, "a.b.c": False, "a@b.co; c@d.co": False, "a@b.co,c@d.co": False, None: False}
+    cases = {"a@b.co": True, " A@B.CO ": True, "a@b": False, "a@b.co\n": False, "a.b.c": False, "a@b.co; c@d.co": False, "a@b.co,c@d.co": False, None: False}
     df = spark.createDataFrame([(k,) for k in cases], "e string")
     assert {r[0]: r[1] for r in df.select("e", valid_email("e")).collect()} == cases
 

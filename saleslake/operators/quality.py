@@ -233,13 +233,9 @@ def infer_column_types(raw: DataFrame, cols: Sequence[str] = RAW_TEXT_COLUMNS) -
     return s.select("column_name", inferred.alias("inferred_type"), F.col("n").alias("non_empty"))
 
 
-def typed_raw_view(raw: DataFrame, types: dict[str, str]) -> DataFrame:
-    """The raw rows with each column cast to its inferred type (values that do not fit become NULL)."""
-    out = []
-    for c in raw.columns:
-        t = types.get(c, "string")
-        out.append(F.col(c).try_cast(t).alias(c) if t != "string" else F.col(c))
-    return raw.select(*out)
+def typed_columns(columns: list[str], types: dict[str, str]) -> str:
+    """A select list that casts each column to its inferred type; values that do not fit become NULL."""
+    return ", ".join(f"try_cast(`{c}` AS {types[c]}) AS `{c}`" if types.get(c, "string") != "string" else f"`{c}`" for c in columns)
 
 
 VOCABULARY_CONFORMANCE_SQL = """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saleslake.operators import quality as q
 from saleslake.schema import DATABASE, RAW_TABLE
-from saleslake.sources.tables import read_table
+from saleslake.sources.tables import read_table, table_path
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,12 +34,17 @@ def heavy_hitter_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def infer_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Infer a type per raw text column and register the raw table (as a typed view) with it."""
+    """Infer a type per raw text column and register the raw table with it.
+
+    The table is a view in the catalog that types the stored text as it is read, so no file is
+    written again.
+    """
     raw = _raw(spark, tables_dir)
     inferred = q.infer_column_types(raw).cache()
     types = {r["column_name"]: r["inferred_type"] for r in inferred.collect()}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
-    q.typed_raw_view(raw, types).createOrReplaceTempView(RAW_TABLE)
+    source = table_path(tables_dir, "raw_transactions")
+    spark.sql(f"CREATE OR REPLACE VIEW {DATABASE}.{RAW_TABLE} AS SELECT {q.typed_columns(raw.columns, types)} FROM parquet.`{source}`")
     return inferred
 
 

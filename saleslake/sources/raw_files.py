@@ -1,143 +1,58 @@
-"""Raw CSV files: reading a landing folder, and parsing uploaded files held as text.
-
-Files from different branches do not agree on their header: names differ in
-case and spacing, columns are reordered, some carry extra columns.  Spark's CSV
-reader maps columns by position, so a folder of mixed layouts is read as one
-text value per file and parsed by Python's RFC 4180 `csv` module inside
-`mapInPandas`, aligning columns by normalised header name.  Each file is first
-cut at record boundaries (a newline with an even number of quotes before it)
-into pieces that carry the header, and the pieces are spread over tasks, so a
-very large file is parsed in parallel; rows stream out in bounded batches.  A folder with one known layout takes the JVM CSV reader
-instead (`read_raw_csv`).
+"""Raw CSV files whose headers differ: uploaded files held as text, and landing folders.
+
+Files from different branches do not agree on their header: names differ in case and spacing,
+columns are reordered, newer files have further columns.  Spark's CSV reader maps columns by
+position, so a file is read as one text and taken apart by column expressions instead: into
+records, and those into fields, with quotes as RFC 4180 has them.  Each file's own header says
+where a column stands.  The same expressions serve tables and streams, and files of every size.
+A file has to fit into one value of a table.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saleslake.schema import RAW_TEXT_COLUMNS
 
-_BATCH_ROWS = 10_000
-
-# Files are cut into pieces of about this many characters so one large file is parsed by many tasks.
-CHUNK_CHARS = 64 * 1024 * 1024
-
-
-def normalize_name(name: str) -> str:
-    """Header name as matched: trimmed, lower-cased, each space an underscore."""
-    return name.strip().lower().replace(" ", "_")
-
-
-def parsed_schema(columns: Sequence[str] = RAW_TEXT_COLUMNS, file_col: str = "file_name") -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns] + [T.StructField(file_col, T.StringType(), True)])
-
-
-def parse_csv_text(text: str | None, columns: Sequence[str] = RAW_TEXT_COLUMNS) -> Iterator[list[str | None]]:
-    """Rows of one CSV text aligned to `columns` by header name; empty fields and absent columns are None."""
-    if not text:
-        return
-    reader = csv.reader(io.StringIO(text.lstrip("\ufeff"), newline=""))
-    header = next(reader, None)
-    if header is None:
-        return
-    position = {}
-    for i, name in enumerate(header):
-        position.setdefault(normalize_name(name), i)
-    index = [position.get(c) for c in columns]
-    for fields in reader:
-        if not fields:
-            continue
-        n = len(fields)
-        yield [(fields[i] or None) if i is not None and i < n else None for i in index]
-
-
-def _record_end(text: str, start: int, parity: int, origin: int) -> tuple[int, int]:
-    """The end of the first record ending at or after `start`: just past a newline with an
-    even number of quotes since the start of the text (`parity` is the count's parity at
-    `origin`).  Returns (end, parity at end)."""
-    idx = text.find("\n", start)
-    while idx != -1:
-        parity ^= text.count('"', origin, idx) & 1
-        origin = idx
-        if parity == 0:
-            return idx + 1, 0
-        idx = text.find("\n", idx + 1)
-    return len(text), parity ^ (text.count('"', origin) & 1)
-
-
-def split_csv_text(text: str | None, chunk_chars: int = CHUNK_CHARS) -> list[str]:
-    """Cut one CSV text at record boundaries into pieces of about `chunk_chars`, each
-    starting with the header line, so the pieces parse to the same rows as the whole."""
-    if not text:
-        return []
-    text = text.lstrip("\ufeff")
-    header_end, _ = _record_end(text, 0, 0, 0)
-    header = text[:header_end]
-    if header_end < len(text) and not header.endswith("\n"):
-        header += "\n"
-    pieces, pos = [], header_end
-    while pos < len(text):
-        end = len(text) if pos + chunk_chars >= len(text) else _record_end(text, pos + chunk_chars, 0, pos)[0]
-        pieces.append(header + text[pos:end])
-        pos = end
-    return pieces or [header]
-
-
-def _splitter(content_col: str, name_col: str, chunk_chars: int):
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for text, name in zip(pdf[content_col], pdf[name_col]):
-                pieces = split_csv_text(text, chunk_chars)
-                if pieces:
-                    yield pd.DataFrame({content_col: pieces, name_col: [name] * len(pieces)})
-
-    return split
-
-
-def _parser(content_col: str, name_col: str, columns: Sequence[str], file_col: str):
-    out_cols = list(columns) + [file_col]
-
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for text, name in zip(pdf[content_col], pdf[name_col]):
-                rows = []
-                for row in parse_csv_text(text, columns):
-                    rows.append(row + [name])
-                    if len(rows) >= _BATCH_ROWS:
-                        yield pd.DataFrame(rows, columns=out_cols)
-                        rows = []
-                if rows:
-                    yield pd.DataFrame(rows, columns=out_cols)
-
-    return parse
-
-
-def parse_csv_files(
-    files: DataFrame,
-    content_col: str = "content",
-    name_col: str = "file_name",
-    columns: Sequence[str] = RAW_TEXT_COLUMNS,
-    file_col: str = "file_name",
-    chunk_chars: int = CHUNK_CHARS,
-) -> DataFrame:
-    """One row per data line of each file's text, columns aligned by header name, values untouched.
-
-    Each file is first cut at record boundaries into pieces of about
-    `chunk_chars` (each carrying the header); the pieces are spread over tasks
-    and parsed there, so a very large file is parsed in parallel.
+# A field in quotes, where two quotes stand for one, or anything up to the next comma or line end.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"(?:{_QUOTED}[^,\r\n]*+|[^,\r\n]*+)"
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+
+
+def csv_records(text: Column) -> Column:
+    """The records of a CSV text, header first, without blank lines and byte order mark."""
+    found = F.regexp_extract_all(F.regexp_replace(text, "^\ufeff", ""), F.lit(_RECORD), F.lit(0))
+    return F.filter(found, lambda record: record != "")
+
+
+def csv_fields(record: Column) -> Column:
+    """The fields of one record, without their quotes."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), F.lit(1))
+    unquoted = lambda field: F.replace(F.regexp_replace(field, f"^(?={_QUOTED}).((?:[^\"]++|\"\")*+).", "$1"), F.lit('""'), F.lit('"'))
+    return F.transform(found, lambda field: F.when(field.startswith('"'), unquoted(field)).otherwise(field))
+
+
+def parse_csv_files(files: DataFrame, content_col: str = "content", columns: Sequence[str] = RAW_TEXT_COLUMNS) -> DataFrame:
+    """One row per data line of each file's text: `columns` by header name, values untouched, then the other columns of `files`.
+
+    Header names are matched without surrounding blanks, in lower case and with underscores for
+    spaces; of equal names the first counts.  Empty fields and absent columns are NULL.  Null and
+    empty texts have no rows.
     """
-    schema = parsed_schema(columns, file_col)
-    piece_schema = f"`{content_col}` string, `{name_col}` string"
-    pieces = files.select(content_col, name_col).mapInPandas(_splitter(content_col, name_col, chunk_chars), piece_schema)
-    spread = pieces.repartition(files.sparkSession.sparkContext.defaultParallelism)
-    return spread.mapInPandas(_parser(content_col, name_col, columns, file_col), schema)
+    others = [c for c in files.columns if c != content_col]
+    name = lambda field: F.replace(F.lower(F.regexp_replace(field, r"^\s+|\s+$", "")), F.lit(" "), F.lit("_"))
+    cut = files.select(*others, csv_records(F.col(content_col)).alias("_records")).where(F.size("_records") > 1)
+    header = F.transform(csv_fields(F.get("_records", F.lit(0))), name)
+    places = F.transform(F.array(*[F.lit(c) for c in columns]), lambda c: F.array_position(F.col("_header"), c).cast("int") - 1)
+    cut = cut.withColumn("_header", header).select(*others, places.alias("_places"), F.slice("_records", F.lit(2), F.size("_records")).alias("_records"))
+    rows = cut.select(*others, "_places", F.explode("_records").alias("_record")).withColumn("_fields", csv_fields(F.col("_record")))
+    value = lambda i: F.nullif(F.get("_fields", F.get("_places", F.lit(i))), F.lit(""))
+    return rows.select(*[value(i).alias(c) for i, c in enumerate(columns)], *others)
 
 
 def data_files(files: DataFrame, name_col: str = "file_name") -> DataFrame:
@@ -145,17 +60,15 @@ def data_files(files: DataFrame, name_col: str = "file_name") -> DataFrame:
     return files.filter(F.col(name_col).endswith(".csv"))
 
 
-def crawl_raw_files(files: DataFrame, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def crawl_raw_files(files: DataFrame) -> DataFrame:
     """Parse uploaded CSV files (name, content) into raw rows with the raw text columns and file name."""
-    return parse_csv_files(data_files(files), chunk_chars=chunk_chars)
+    return parse_csv_files(data_files(files).select("file_name", "content"))
 
 
 def read_raw_csv_files(spark: SparkSession, path: str, columns: Sequence[str] = RAW_TEXT_COLUMNS) -> DataFrame:
     """Read a landing folder of CSV files with differing headers (any depth), aligned by name."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
-        F.col("value").alias("content"), F.col("_metadata.file_path").alias("file_name")
-    )
-    return parse_csv_files(files, columns=columns)
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return parse_csv_files(files.select(F.col("value").alias("content"), F.col("_metadata.file_path").alias("file_name")), columns=columns)
 
 
 def read_raw_csv(spark: SparkSession, path: str, columns: Sequence[str] = RAW_TEXT_COLUMNS) -> DataFrame:

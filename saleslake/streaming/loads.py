@@ -21,41 +21,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from saleslake.functions import plain_decimal, strict_date
 from saleslake.operators.clean import add_lineage, clean_sales, skip_unfinished_files
 from saleslake.operators.quality import with_vocabulary_flag
 from saleslake.plans.load import arrivals_since, without_known, zone_keys
-from saleslake.schema import RAW_SCHEMA, RAW_TEXT_COLUMNS, REQUIRED_COLUMNS
+from saleslake.schema import CLEAN_COLUMNS, RAW_SCHEMA, REQUIRED_COLUMNS
 from saleslake.sources.keys import KeyIndex
 from saleslake.sources.partitioned import append_partitioned
+from saleslake.sources.raw_files import data_files, parse_csv_files
 
 
 def raw_stream(spark: SparkSession, landing: str, fmt: str = "parquet", files_per_trigger: int = 50) -> DataFrame:
     """Raw rows as a stream of newly landed files (any depth), oldest files first.
 
-    Parquet landing files carry `file_name` and `arrived_at`.  CSV files (one
-    header layout, columns by name; a file with another header fails) get them
-    from the file itself: its path and its modification time.
+    Parquet landing files carry `file_name` and `arrived_at`.  CSV files, whose
+    headers may differ, get them from the file itself: its path and its modification time.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger).option("recursiveFileLookup", "true")
     if fmt != "csv":
         return reader.schema(RAW_SCHEMA).format(fmt).load(landing)
-    text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_TEXT_COLUMNS])
-    rows = (
-        reader.schema(text_schema)
-        .option("header", "true")
-        .option("enforceSchema", "false")
-        .option("pathGlobFilter", "*.csv")
-        .csv(landing)
-    )
-    return rows.select(
-        *RAW_TEXT_COLUMNS,
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
+    files = reader.option("pathGlobFilter", "*.csv").text(landing, wholetext=True)
+    named = files.select(
+        F.col("value").alias("content"), F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_modification_time").alias("arrived_at")
     )
+    return parse_csv_files(named)
 
 
 def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool, name: str) -> StreamingQuery:
@@ -114,6 +105,30 @@ def stream_load(
     return _start(stream, sink, checkpoint, "append", available_now, "stream_load")
 
 
+def upload_rows(uploads: DataFrame) -> DataFrame:
+    """Cleaned transactions of uploaded files (file_name, modified_at, content), with channel and data_source.
+
+    Of rows with the same id the one from the earliest file stays, ties by the file's name.
+    """
+    raw = parse_csv_files(data_files(uploads).select("file_name", "modified_at", "content"))
+    raw = raw.withColumn("channel", F.nullif(F.trim("channel"), F.lit("")))  # before rows are compared by it
+    cleaned = clean_sales(raw, first=("modified_at", "file_name"), keep=("channel", "file_name"))
+    return cleaned.select(*CLEAN_COLUMNS, "channel", F.col("file_name").alias("data_source"))
+
+
+def load_uploads(spark: SparkSession, uploads: DataFrame, target: str, checkpoint: str, known: DataFrame | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the streaming load of uploaded files with differing headers into the day-partitioned zone at `target`.
+
+    `uploads` is a stream of (file_name, modified_at, content) in order of upload.  Only ids that
+    neither `known` nor the zone holds are appended, so a batch that is done again adds no row twice.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        append_partitioned(without_known(upload_rows(batch), zone_keys(spark, target, known)), target)
+
+    return _start(uploads, sink, checkpoint, "append", available_now, "load_uploads")
+
+
 def _overwrite_sink(path: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)

@@ -7,8 +7,8 @@ system, after user, after assistant.
 
 The way is found by Hirschberg's division: costs run forward from the start and backward from the
 end, meet in the middle of the conversation, and each half is solved by itself between the states
-that it is known to pass.  Memory so grows with the length of a conversation, a byte or so a turn, and never
-holds a table of all states.  Of equally cheap repairs the one whose audit, the initials of its
+that it is known to pass.  No table of all states is ever held, and a turn takes one byte of
+memory.  Of equally cheap repairs the one whose audit, the initials of its
 edits, comes first in ASCII order is taken.  The forward costs carry the order of their audits for that.
 
 Texts are not needed to find the edits.  They are moved once, to apply them, and pass through a

@@ -109,3 +109,11 @@ def test_result_ignores_input_order_and_partitioning(spark, small_dir):
 def test_column_names_normalised(spark):
     df = spark.createDataFrame([(1, 2)], "a int, b int").toDF(" Customer ID ", "Total Amount")
     assert normalize_columns(df).columns == ["customer_id", "total_amount"]
+
+
+def test_numbers_and_dates_with_a_line_end_are_null(spark):
+    from saleslake.functions import plain_decimal, plain_int, strict_date
+
+    rows = spark.createDataFrame([("5\r", "5.00\n", "2024-01-01\n"), ("5", "5.00", "2024-01-01")], "a string, b string, c string")
+    got = rows.select(plain_int("a"), plain_decimal("b"), strict_date("c")).collect()
+    assert tuple(got[0]) == (None, None, None) and None not in tuple(got[1])

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import contextlib
+import hashlib
+import io
+import re
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
-from saleslake.session import checkpoint_root
-from saleslake.sources.catalog import path_exists
+from saleslake.session import work_dir
+from saleslake.sources.tables import read_if_present
 
 
 def to_string_records(df: DataFrame, col: str = "record") -> DataFrame:
@@ -49,30 +54,44 @@ def results_to_json(results: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def store_pages(df: DataFrame, order: Sequence[Column], path: str) -> None:
+    """Sort a result once and store it so that any of its pages can be read on its own.
+
+    The sorted rows lie in one folder per range of the order, beside a small table that says at
+    which position each range starts.  That table comes last, so a stopped run leaves no index.
+    """
+    sorted_rows = df.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    sorted_rows.write.partitionBy("_range").parquet(f"{path}/rows")
+    stored = df.sparkSession.read.schema(sorted_rows.schema).parquet(f"{path}/rows")
+    ranges = stored.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"), F.min("_id").alias("_first"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.withColumn("_start", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    df.limit(0).write.parquet(f"{path}/columns")
+    starts.write.parquet(f"{path}/ranges")
+
+
+def read_page(spark: SparkSession, path: str, offset: int, size: int) -> DataFrame:
+    """Rows offset+1 .. offset+size of a stored result with their 1-based position, reading only the ranges that hold them."""
+    end = F.col("_start") + F.col("_rows")
+    starts = spark.read.parquet(f"{path}/ranges").where((F.col("_start") < offset + size) & (end > offset))
+    held = starts.agg(F.min("_range"), F.max("_range")).first()
+    schema = spark.read.parquet(f"{path}/columns").schema
+    columns = list(schema.names)
+    stored = spark.read.schema(schema.add("_id", T.LongType()).add("_range", T.IntegerType())).parquet(f"{path}/rows")
+    rows = stored.where(F.col("_range").between(held[0], held[1])) if held[0] is not None else stored.limit(0)
+    placed = rows.join(F.broadcast(starts.select("_range", "_start", "_first")), "_range")  # a row per range of the page
+    position = (F.col("_start") + F.col("_id") - F.col("_first") + 1).cast("bigint")
+    return placed.withColumn("position", position).where(F.col("position").between(offset + 1, offset + size)).select("position", *columns)
+
+
 def page_results(df: DataFrame, order: Sequence[Column], offset: int, size: int) -> DataFrame:
     """Rows offset+1 .. offset+size of a total order, with their 1-based position.
 
-    The whole result is sorted once across all tasks (range partitioning, checkpointed to
-    the shared folder).  Rows are counted per sorted partition, and each gets its
-    partition's starting position plus its place within the partition, so no
-    task ever holds more than its own partition.
+    To read several pages, store the result once with `store_pages`.
     """
-    checkpoint_root(df.sparkSession)
-    ranked = (
-        df.orderBy(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_id", F.monotonically_increasing_id())
-        .checkpoint()
-    )
-    counts = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    starts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    position = (F.col("_start") + F.col("_id") - F.col("_first") + 1).cast("bigint")
-    return (
-        ranked.join(F.broadcast(starts.select("_part", "_start", "_first")), "_part")
-        .withColumn("position", position)
-        .filter((F.col("position") > offset) & (F.col("position") <= offset + size))
-        .select("position", *df.columns)
-    )
+    path = work_dir(df.sparkSession, "pages")
+    store_pages(df, order, path)
+    return read_page(df.sparkSession, path, offset, size)
 
 
 def mask_columns(df: DataFrame, hashed: Mapping[str, str], drop: Sequence[str] = (), keep: Sequence[str] | None = None) -> DataFrame:
@@ -93,40 +112,57 @@ def mask_columns(df: DataFrame, hashed: Mapping[str, str], drop: Sequence[str] =
     return out.select(*keep) if keep is not None else out
 
 
+def files_state(spark: SparkSession, path: str) -> str:
+    """A short text that changes whenever Parquet files under `path` are added, replaced or removed."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(path)
+    state = files.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0))).first()
+    return f"{state[0]}-{state[1] & (1 << 64) - 1:016x}"
+
+
+def plan_key(query: DataFrame) -> str:
+    """A hash of what a query computes, the same in every session."""
+    conf, name, text = query.sparkSession.conf, "spark.sql.debug.maxToStringFields", io.StringIO()
+    before = conf.get(name)
+    conf.set(name, "100000")
+    try:
+        with contextlib.redirect_stdout(text):
+            query.explain("extended")
+    finally:
+        conf.set(name, before)
+    plan = text.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    return hashlib.sha256(re.sub(r"#\d+L?", "", plan).encode()).hexdigest()[:24]
+
+
 class ReportCache:
-    """Reports kept as versioned Parquet tables, refreshed after each load.
+    """Reports kept as Parquet tables that never serve figures older than the data.
 
-    A refresh writes every report as a new version folder and then records the
-    version in a small pointer table; readers always read the newest recorded
-    version, so a reader never sees a half-written report and never a report
-    older than the last refresh, in this session or any later one.
+    A result is stored under its query's plan and the state of the zone's files.  After any load,
+    by whatever job or stream, that state is another one, and the next `read` runs the report
+    again.  A changed report or parameter is another plan.  `refresh` does this for all reports
+    after a load, so that readers need not wait.  A stored result counts once it is recorded,
+    which happens after it has been written whole.
     """
 
-    def __init__(self, spark: SparkSession, root: str, reports: Mapping[str, callable]):
+    def __init__(self, spark: SparkSession, root: str, reports: Mapping[str, Callable[[DataFrame], DataFrame]], zone_path: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.reports = dict(reports)
+        self.zone_path = zone_path
 
-    @property
-    def version(self) -> int:
-        try:
-            row = self.spark.read.parquet(f"{self.root}/_versions").agg(F.max("version")).first()
-        except AnalysisException:
-            return 0
-        return row[0] or 0
-
-    def refresh(self, zone: DataFrame) -> int:
-        version = self.version + 1
-        # a refresh that stopped part-way left an unrecorded version folder; use the next number
-        while any(path_exists(self.spark, f"{self.root}/{name}/version={version}") for name in self.reports):
-            version += 1
-        for name, report in self.reports.items():
-            report(zone).write.mode("errorifexists").parquet(f"{self.root}/{name}/version={version}")
-        self.spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{self.root}/_versions")
-        return version
+    def refresh(self) -> None:
+        for name in self.reports:
+            self.read(name)
 
     def read(self, name: str) -> DataFrame:
-        version = self.version
-        if version == 0:
-            raise LookupError("the cache has not been filled yet; call refresh() after a load")
-        return self.spark.read.parquet(f"{self.root}/{name}/version={version}")
+        state = files_state(self.spark, self.zone_path)  # before the files are listed for the query: it may see newer data, never older
+        query = self.reports[name](self.spark.read.parquet(self.zone_path))
+        key = f"{name}-{plan_key(query)}-{state}"
+        records = read_if_present(self.spark, f"{self.root}/_stored")
+        stored = None if records is None else records.where(F.col("key") == key).select("path").first()
+        if stored is None:
+            path = f"{self.root}/{key}/{uuid.uuid4().hex[:12]}"
+            query.write.parquet(path)
+            self.spark.createDataFrame([(key, path)], "key string, path string").coalesce(1).write.mode("append").parquet(f"{self.root}/_stored")
+        else:
+            path = stored["path"]
+        return self.spark.read.schema(query.schema).parquet(path)

@@ -16,7 +16,7 @@ from saleslake.operators.baskets import first_loaded
 from saleslake.operators.clean import clean_sales
 from saleslake.schema import DATABASE, PARTITION_KEYS, POSITIVE_COLUMNS, PROCESSED_COLUMNS, PROCESSED_TABLE
 from saleslake.session import work_dir
-from saleslake.sources.catalog import add_columns_table, register_table, set_partition_table
+from saleslake.sources.catalog import add_columns_table, move_partitions_table, register_table
 from saleslake.sources.partitioned import append_partitioned
 from saleslake.sources.tables import read_table, scan_table
 
@@ -60,10 +60,7 @@ def apply_corrections(spark: SparkSession, table: str, corrections: DataFrame, r
     touched = zone.where(label.isin(["-".join(str(v) for v in day) for day in days]))
     folder = f"{root}/corrected-{uuid.uuid4().hex[:12]}"
     append_partitioned(with_corrections(touched, corrections).drop("changed"), folder)
-    for day in days:
-        place = "/".join(f"{k}={day[k]}" for k in PARTITION_KEYS)
-        set_partition_table(spark, table, day.asDict(), f"{folder}/{place}")
-    spark.catalog.refreshTable(table)
+    move_partitions_table(spark, table, days, folder)
     return len(days)
 
 

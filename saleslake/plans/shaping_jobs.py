@@ -13,7 +13,7 @@ from saleslake.plans.sql import export_records, run_template as run_saved
 from saleslake.schema import PROCESSED_TABLE
 from saleslake.session import work_dir
 from saleslake.sources.catalog import describe_columns
-from saleslake.sources.tables import read_table
+from saleslake.sources.tables import read_table, table_path
 
 # The saved monthly demographics query; :year and :month are bound at run time.
 MONTHLY_DEMOGRAPHICS_TEMPLATE = """
@@ -61,8 +61,8 @@ def results_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cache_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fill the report cache from the zone and read the category report back from it."""
-    cache = ReportCache(spark, work_dir(spark, "report_cache"), CACHED_REPORTS)
-    cache.refresh(_sales(spark, tables_dir))
+    cache = ReportCache(spark, work_dir(spark, "report_cache"), CACHED_REPORTS, table_path(tables_dir, "sales_history"))
+    cache.refresh()
     return cache.read("category_sales_year").select("product_category", "total_sales")
 
 

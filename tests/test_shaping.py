@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from saleslake.operators import reports as r
-from saleslake.operators.shaping import ReportCache, page_results, result_json, to_string_records
+from saleslake.operators.shaping import ReportCache, page_results, read_page, result_json, store_pages, to_string_records
 from saleslake.plans import shaping_jobs
 from saleslake.plans.sql import NotAQuery, check_read_only, run_template
 from tests.helpers import assert_matches_sql
@@ -72,22 +72,63 @@ def test_masked_output_never_holds_a_customer_id(spark, small_dir):
     assert "age" not in masked.columns and "gender" not in masked.columns
 
 
-def test_cache_refresh_follows_loads(spark, small_dir, scratch):
-    sales = spark.read.parquet(f"{small_dir}/sales_history.parquet")
-    cache = ReportCache(spark, scratch, {"cat": lambda z: r.category_sales_year(z, 2024)})
-    with pytest.raises(LookupError):
-        cache.read("cat")
-    cache.refresh(sales.filter(F.col("month") <= 6))
-    first = sorted(tuple(x) for x in cache.read("cat").collect())
-    assert first == sorted(tuple(x) for x in cache.read("cat").collect())
-    cache.refresh(sales)
-    assert sorted(tuple(x) for x in cache.read("cat").collect()) == sorted(tuple(x) for x in r.category_sales_year(sales, 2024).collect())
-    # a new cache object over the same folder (as in a later session) sees the last refresh
-    later = ReportCache(spark, scratch, {"cat": lambda z: r.category_sales_year(z, 2024)})
-    assert later.version == 2
-    # a refresh that stopped after writing version 3 but before recording it
-    r.category_sales_year(sales, 2024).write.parquet(f"{scratch}/cat/version=3")
-    assert later.refresh(sales) == 4 and later.read("cat").count() == r.category_sales_year(sales, 2024).count()
+def test_cache_never_serves_figures_older_than_the_zone(spark, small_dir, scratch):
+    sales, zone = spark.read.parquet(f"{small_dir}/sales_history.parquet"), f"{scratch}/zone"
+    rows = lambda df: sorted(tuple(x) for x in df.collect())
+    runs = []
+
+    def report(z, year=2024):
+        runs.append(year)
+        return r.category_sales_year(z, year)
+
+    sales.where("month <= 6").write.parquet(zone)
+    cache = ReportCache(spark, f"{scratch}/cache", {"cat": report}, zone)
+    stored = lambda: spark.read.parquet(f"{scratch}/cache/_stored").count()
+    first = rows(cache.read("cat"))
+    assert first == rows(cache.read("cat")) == rows(r.category_sales_year(sales.where("month <= 6"), 2024)) and stored() == 1
+    # a stream adds the rest, and nobody refreshes the cache
+    stream = spark.readStream.schema(sales.schema).parquet(f"{small_dir}/sales_history.parque[t]").where("month > 6")
+    stream.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{scratch}/state").foreachBatch(
+        lambda batch, _: batch.write.mode("append").parquet(zone)).start().awaitTermination()
+    assert rows(cache.read("cat")) == rows(r.category_sales_year(sales, 2024)) != first and stored() == 2
+    # a later session finds the stored result; another parameter is another query
+    later = ReportCache(spark, f"{scratch}/cache", {"cat": report}, zone)
+    assert rows(later.read("cat")) == rows(r.category_sales_year(sales, 2024)) and stored() == 2
+    other = ReportCache(spark, f"{scratch}/cache", {"cat": lambda z: report(z, 2023)}, zone)
+    assert rows(other.read("cat")) == rows(r.category_sales_year(sales, 2023)) and stored() == 3
+
+
+def test_a_stopped_write_is_never_read(spark, scratch):
+    spark.range(5).write.parquet(f"{scratch}/zone")
+    cache = ReportCache(spark, f"{scratch}/cache", {"n": lambda z: z.groupBy().count()}, f"{scratch}/zone")
+    assert cache.read("n").first()[0] == 5
+    spark.range(3).write.mode("append").parquet(f"{scratch}/zone")
+    broken = ReportCache(spark, f"{scratch}/cache", {"n": lambda z: z.select(F.raise_error(F.lit("stopped")).cast("bigint").alias("count"))}, f"{scratch}/zone")
+    with pytest.raises(Exception, match="stopped"):
+        broken.read("n")
+    assert cache.read("n").first()[0] == 8
+
+
+def test_stored_pages_read_only_their_ranges(spark, scratch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that a small result has several ranges
+    try:
+        _check_stored_pages(spark, scratch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def _check_stored_pages(spark, scratch):
+    df = spark.range(1000).select(F.col("id").alias("v"), F.lit("x").alias("label")).repartition(7)
+    store_pages(df, [F.col("v").desc()], f"{scratch}/pages")
+    ranges = spark.read.parquet(f"{scratch}/pages/ranges").count()
+    assert ranges > 1
+    for offset, size in [(0, 10), (245, 12), (995, 50), (0, 1000)]:
+        got = sorted(tuple(x) for x in read_page(spark, f"{scratch}/pages", offset, size).collect())
+        assert got == [(i + 1, 999 - i, "x") for i in range(offset, min(offset + size, 1000))]
+    assert sum("/rows/" in f for f in read_page(spark, f"{scratch}/pages", 0, 10).inputFiles()) == 1
+    assert read_page(spark, f"{scratch}/pages", 1000, 10).count() == 0
+    store_pages(df.limit(0), [F.col("v")], f"{scratch}/none")
+    assert read_page(spark, f"{scratch}/none", 0, 10).count() == 0
 
 
 def test_template_parameters_are_bound_never_pasted(spark, small_dir):

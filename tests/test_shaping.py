@@ -109,15 +109,15 @@ def test_a_stopped_write_is_never_read(spark, scratch):
     assert cache.read("n").first()[0] == 8
 
 
-def test_stored_pages_read_only_their_ranges(spark, scratch):
+def test_stored_pages_read_only_their_ranges(spark, scratch, capsys):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that a small result has several ranges
     try:
-        _check_stored_pages(spark, scratch)
+        _check_stored_pages(spark, scratch, capsys)
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
-def _check_stored_pages(spark, scratch):
+def _check_stored_pages(spark, scratch, capsys):
     df = spark.range(1000).select(F.col("id").alias("v"), F.lit("x").alias("label")).repartition(7)
     store_pages(df, [F.col("v").desc()], f"{scratch}/pages")
     ranges = spark.read.parquet(f"{scratch}/pages/ranges").count()
@@ -125,7 +125,8 @@ def _check_stored_pages(spark, scratch):
     for offset, size in [(0, 10), (245, 12), (995, 50), (0, 1000)]:
         got = sorted(tuple(x) for x in read_page(spark, f"{scratch}/pages", offset, size).collect())
         assert got == [(i + 1, 999 - i, "x") for i in range(offset, min(offset + size, 1000))]
-    assert sum("/rows/" in f for f in read_page(spark, f"{scratch}/pages", 0, 10).inputFiles()) == 1
+    read_page(spark, f"{scratch}/pages", 0, 10).explain("formatted")
+    assert "PartitionFilters: [isnotnull(_range" in capsys.readouterr().out
     assert read_page(spark, f"{scratch}/pages", 1000, 10).count() == 0
     store_pages(df.limit(0), [F.col("v")], f"{scratch}/none")
     assert read_page(spark, f"{scratch}/none", 0, 10).count() == 0

@@ -10,8 +10,11 @@ The work is done on blocks of documents.  `read_blocks` turns words into 64-bit
 `count_grams` sends the distinct n-grams of each block to tables partitioned by a range of
 hashes; they are counted there, and every block gets the counts of its own n-grams back.
 `evaluate` then walks every token from the longest history down, and sums up what the backoff
-weights need.  Only n-grams that a block holds, each once, cross the network, so frequent words
-and repeated documents weigh little.
+weights need; `backoff_weights` answers each block in the same way.  Only n-grams that a block
+holds, each once, cross the network, so frequent words and repeated documents weigh little.
+
+Every n-gram of a training text has been seen, so only held-out texts back off.  Weights are
+therefore made for the histories that some held-out text contains.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +39,9 @@ KEPT_BACK = 0.1
 
 BLOCKS = "block string, tokens bigint, doc_ids array<bigint>, held_out array<boolean>, lengths array<int>, dictionary binary, codes binary"
 COUNTS = "kind string, gram_order int, range int, block string, grams binary, counts binary, summary array<bigint>"
-EVALUATED = "kind string, block string, place int, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double, gram_order int, range int, context bigint, times bigint, sums binary"
+EVALUATED = "kind string, block string, gram_order int, range int, asked binary, data binary"
+SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
+SCORE_TYPES = (np.int64, np.bool_, np.int64, np.int64, np.float64, np.float64)
 
 
 @dataclass(frozen=True)
@@ -136,6 +142,7 @@ def count_grams(blocks: DataFrame, order: int, bits: int) -> DataFrame:
 
     Rows of kind `table` hold the n-grams of a range with their counts; rows of kind `answer`
     hold, for one block and range, the counts of the block's own n-grams in order of their hash.
+    Sent and answered counts are doubled, plus 1 where a held-out document has the n-gram.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +152,8 @@ def count_grams(blocks: DataFrame, order: int, bits: int) -> DataFrame:
                 training = ~np.asarray(block["held_out"], dtype=bool)[document]
                 for m, hashes in enumerate(grams, 1):
                     distinct, own = np.unique(hashes, return_inverse=True)
-                    counts = np.bincount(own[training], minlength=len(distinct)).astype(np.uint32)
+                    in_held_out = np.bincount(own[~training], minlength=len(distinct)) > 0
+                    counts = (2 * np.bincount(own[training], minlength=len(distinct)) + in_held_out).astype(np.uint32)
                     cuts = _ranges(distinct, bits)
                     parts = [(r, a, b) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
                     yield pa.RecordBatch.from_arrays([
@@ -158,9 +166,11 @@ def count_grams(blocks: DataFrame, order: int, bits: int) -> DataFrame:
         m, r = part["gram_order"][0].as_py(), part["range"][0].as_py()
         grams = [np.cumsum(unpacked(g.as_py(), np.uint64)) for g in part["grams"]]
         distinct, own = np.unique(np.concatenate(grams), return_inverse=True)
-        counts = np.bincount(own, weights=np.concatenate([unpacked(c.as_py(), np.uint32) for c in part["counts"]])).astype(np.int64)
+        sent = np.concatenate([unpacked(c.as_py(), np.uint32) for c in part["counts"]])
+        counts = np.bincount(own, weights=sent >> 1).astype(np.int64)
+        answered = 2 * counts + (np.bincount(own, weights=sent & 1) > 0)
         ends = np.cumsum([len(g) for g in grams])
-        answers = [packed(counts[own[end - len(g) : end]]) for end, g in zip(ends, grams)]
+        answers = [packed(answered[own[end - len(g) : end]]) for end, g in zip(ends, grams)]
         seen = counts > 0
         tokens = counts[seen & (distinct != START)]
         summary = [int(tokens.sum()), len(tokens), *np.bincount(tokens[tokens <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)[1:].tolist()]
@@ -192,96 +202,111 @@ def statistics(counts: DataFrame, order: int) -> list[Statistics]:
 def evaluate(blocks: DataFrame, counts: DataFrame, known: list[Statistics], bits: int) -> DataFrame:
     """Score every token of every block, from the longest history down.
 
-    Rows of kind `document` hold sums per document, without backoff weights.  Rows of kind
-    `backoff` say how often a document backs off from a history.  Rows of kind `history` hold,
-    for each history of a range, the shares that its weight is made of.
+    A row of kind `scores` holds the scores of a block's documents without backoff weights, and
+    which documents wait for which weights.  Rows of kind `history` hold, for a block and range,
+    the histories whose weights it asks for and its part of the shares that weights are made of.
     """
     order, unigrams = len(known), known[0]
-    schema = pa.schema([
-        ("kind", pa.string()), ("block", pa.string()), ("place", pa.int32()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
-        ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()), ("gram_order", pa.int32()), ("range", pa.int32()),
-        ("context", pa.int64()), ("times", pa.int64()), ("sums", pa.binary()),
-    ])
-
-    def rows(kind: str, n: int, **columns) -> pa.Table:
-        own = {"kind": [kind] * n, **columns}
-        return pa.table([pa.array(own[f.name], f.type) if f.name in own else pa.nulls(n, f.type) for f in schema], schema=schema)
 
     def score(own: pa.Table, answers: pa.Table) -> pa.Table:
         block = own.to_pylist()[0]
         name, held = block["block"], np.asarray(block["held_out"], dtype=bool)
         grams, document, real = _grams(block, order)
         lasts, training = np.flatnonzero(real), ~held[document]
-        found, given = [], answers.select(["gram_order", "range", "counts"]).sort_by([("gram_order", "ascending"), ("range", "ascending")])
+        found, needed, given = [], [], answers.select(["gram_order", "range", "counts"]).sort_by([("gram_order", "ascending"), ("range", "ascending")])
         for m, hashes in enumerate(grams, 1):
             back = np.concatenate([unpacked(c.as_py(), np.int64) for o, c in zip(given["gram_order"].to_pylist(), given["counts"]) if o == m])
-            found.append(back[np.unique(hashes, return_inverse=True)[1]])
+            back = back[np.unique(hashes, return_inverse=True)[1]]
+            found.append(back >> 1)
+            needed.append((back & 1).astype(bool))
         seen_mass = unigrams.discounted(found[0]) * found[0] / max(unigrams.tokens, 1)
         # all unknown words together get what the discounts on single words leave
         share = np.where(found[0] > 0, seen_mass, unigrams.unseen)
-        out, log = [], np.log10(share)
+        log, shares = np.log10(share), {}
         waiting = np.zeros((order + 1, len(document)), dtype=bool)
         for m in range(2, order + 1):
             count, history = found[m - 1], np.concatenate([[0], found[m - 2][:-1]])
             context = np.concatenate([[START], grams[m - 2][:-1]])
             seen = (count > 0) & real
-            longer = known[m - 1].discounted(count) * count / np.maximum(history, 1)
-            learned = np.flatnonzero(seen & training)
+            discounted = known[m - 1].discounted(count)
+            longer = discounted * count / np.maximum(history, 1)
+            learned = np.flatnonzero(seen & training & np.concatenate([[False], needed[m - 2][:-1]]))
             contexts, at = np.unique(context[learned], return_inverse=True)
-            spent = np.bincount(at, weights=(longer / np.maximum(count, 1))[learned], minlength=len(contexts))
+            left = np.bincount(at, weights=((1 - discounted) / np.maximum(history, 1))[learned], minlength=len(contexts))
             covered = np.bincount(at, weights=(share / np.maximum(count, 1))[learned], minlength=len(contexts))
-            cuts = _ranges(contexts, bits)
-            parts = [(r, a, b) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-            sums = [b"".join(_framed(packed(x)) for x in (np.diff(contexts[a:b], prepend=np.uint64(0)), spent[a:b], covered[a:b])) for _, a, b in parts]
-            out.append(rows("history", len(parts), gram_order=[m] * len(parts), range=[r for r, _, _ in parts], sums=sums))
+            shares[m] = contexts, left, covered
             waiting[2 : m] &= ~seen  # a token seen after the longer history needs no weight of a shorter one
             waiting[m] = ~seen & real & (history > 0)
             share = np.where(seen, longer, share)
             log = np.where(seen, np.log10(np.where(seen, longer, 1.0)), log)
-        for m in range(2, order + 1):
-            context = np.concatenate([[START], grams[m - 2][:-1]])
+        histories, places, weights, n_asked = [], [], [], 0
+        for m, (contexts, left, covered) in shares.items():
             at = np.flatnonzero(waiting[m])
-            pairs, times = np.unique(np.stack([document[at].astype(np.uint64), context[at]]), axis=1, return_counts=True) if len(at) else (np.zeros((2, 0), np.uint64), [])
-            n = pairs.shape[1]
-            out.append(rows("backoff", n, block=[name] * n, place=pairs[0].astype(np.int32), gram_order=[m] * n, context=pairs[1].view(np.int64), times=times))
+            asked, number = np.unique(np.concatenate([[START], grams[m - 2][:-1]])[at], return_inverse=True)
+            places.append(document[at])
+            weights.append(number + n_asked)
+            n_asked += len(asked)
+            asked_cuts, cuts = _ranges(asked, bits), _ranges(contexts, bits)
+            for r, (i, j, a, b) in enumerate(zip(asked_cuts, asked_cuts[1:], cuts, cuts[1:])):
+                if j > i or b > a:
+                    data = _joined(np.diff(contexts[a:b], prepend=np.uint64(0)), left[a:b], covered[a:b])
+                    histories.append(("history", name, m, r, packed(np.diff(asked[i:j], prepend=np.uint64(0))) if j > i else None, data))
         base = np.log10((found[0] + 0.1) / (unigrams.tokens + 0.1 * (unigrams.distinct + 1)))
         total = lambda values: np.bincount(document[lasts], weights=values[lasts], minlength=len(held))
-        n = len(held)
-        out.append(rows(
-            "document", n, block=[name] * n, place=np.arange(n, dtype=np.int32), doc_id=block["doc_ids"], held_out=held, n_tokens=np.asarray(block["lengths"], dtype=np.int64),
-            n_known=total(found[0] > 0).astype(np.int64), base_score=total(base), score=total(log),
-        ))
-        return pa.concat_tables(out)
+        scores = (block["doc_ids"], held, block["lengths"], total(found[0] > 0), total(base), total(log))
+        waits = (np.concatenate(x).astype(np.uint32) if x else np.zeros(0, np.uint32) for x in (places, weights))
+        data = _joined(*(np.asarray(x, dtype=kind) for x, kind in zip(scores, SCORE_TYPES)), *waits)
+        columns = zip(("scores", name, None, None, None, data), *histories)
+        kinds = (pa.string(), pa.string(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
+        return pa.table([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=["kind", "block", "gram_order", "range", "asked", "data"])
 
     answers = counts.where("kind = 'answer'").select("block", "gram_order", "range", "counts")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, EVALUATED)
 
 
-def _framed(data: bytes) -> bytes:
-    return len(data).to_bytes(4, "little") + data
+def _joined(*arrays: np.ndarray) -> bytes:
+    """Several packed arrays in one value, each after its length in bytes."""
+    return b"".join(len(data).to_bytes(4, "little") + data for data in map(packed, arrays))
+
+
+def _parted(data: bytes, *kinds: type) -> list[np.ndarray]:
+    arrays, at = [], 0
+    for kind in kinds:
+        size = int.from_bytes(data[at : at + 4], "little")
+        arrays.append(unpacked(data[at + 4 : at + 4 + size], kind))
+        at += 4 + size
+    return arrays
 
 
 def backoff_weights(evaluated: DataFrame) -> DataFrame:
-    """A row of (gram_order, context, log_weight) for every history seen in training."""
+    """For each block and range, the log10 weights of the histories that the block asked for, in their order."""
 
     def weigh(part: pa.Table) -> pa.Table:
-        parts = []
-        for sums in part["sums"]:
-            data, at, arrays = sums.as_py(), 0, []
-            for kind in (np.uint64, np.float64, np.float64):
-                size = int.from_bytes(data[at : at + 4], "little")
-                arrays.append(unpacked(data[at + 4 : at + 4 + size], kind))
-                at += 4 + size
-            parts.append((np.cumsum(arrays[0]), *arrays[1:]))
-        contexts, own = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-        left, uncovered = (np.maximum(1 - np.bincount(own, weights=np.concatenate([p[k] for p in parts])), 1e-12) for k in (1, 2))
-        return pa.table({
-            "gram_order": pa.array(np.full(len(contexts), part["gram_order"][0].as_py()), pa.int32()),
-            "context": pa.array(contexts.view(np.int64)), "log_weight": pa.array(np.log10(left / uncovered)),
-        })
+        parts = [_parted(data.as_py(), np.uint64, np.float64, np.float64) for data in part["data"]]
+        contexts, own = np.unique(np.concatenate([np.cumsum(p[0]) for p in parts]), return_inverse=True)
+        left, covered = (np.bincount(own, weights=np.concatenate([p[k] for p in parts])) for k in (1, 2))
+        log_weights = np.log10(np.maximum(left, 1e-12) / np.maximum(1 - covered, 1e-12))
+        asking = part.filter(pc.is_valid(part["asked"]))
+        answers = [packed(log_weights[np.searchsorted(contexts, np.cumsum(unpacked(asked.as_py(), np.uint64)))]) for asked in asking["asked"]]
+        return asking.select(["block", "gram_order", "range"]).append_column("weights", pa.array(answers, pa.binary()))
+
+    histories = evaluated.where("kind = 'history'").select("block", "gram_order", "range", "asked", "data")
+    return histories.groupBy("gram_order", "range").applyInArrow(weigh, "block string, gram_order int, range int, weights binary")
+
+
+def add_weights(evaluated: DataFrame, weights: DataFrame) -> DataFrame:
+    """A row per document, its score completed by the weights it waited for."""
+
+    def add(own: pa.Table, answers: pa.Table) -> pa.Table:
+        *scores, places, numbers = _parted(own["data"][0].as_py(), *SCORE_TYPES, np.uint32, np.uint32)
+        if len(places):
+            given = answers.sort_by([("gram_order", "ascending"), ("range", "ascending")])["weights"]
+            found = np.concatenate([unpacked(w.as_py(), np.float64) for w in given])
+            scores[-1] = scores[-1] + np.bincount(places, weights=found[numbers], minlength=len(scores[-1]))
+        return pa.table(scores, names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
-    histories = evaluated.where("kind = 'history'").select("gram_order", "range", "sums")
-    return histories.groupBy("gram_order", "range").applyInArrow(weigh, "gram_order int, context bigint, log_weight double")
+    scores = evaluated.where("kind = 'scores'").select("block", "data")
+    return scores.groupBy("block").cogroup(weights.groupBy("block")).applyInArrow(add, SCORES)
 
 
 def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
@@ -299,11 +324,7 @@ def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
     counts = written(count_grams(blocks, order, bits), "katz-counts", "kind")
     known = statistics(counts, order)
     evaluated = written(evaluate(blocks, counts, known, bits), "katz-evaluated", "kind")
-    weights = written(backoff_weights(evaluated), "katz-weights", "gram_order")
-    backoffs = evaluated.where("kind = 'backoff'").select("block", "place", "gram_order", "context", "times")
-    added = backoffs.join(weights, ["gram_order", "context"]).groupBy("block", "place").agg(F.sum(F.col("times") * F.col("log_weight")).alias("added"))
-    scores = evaluated.where("kind = 'document'").join(added, ["block", "place"], "left")
-    return scores.select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(known[0].tokens).cast("long").alias("train_tokens"), "base_score",
-        (F.col("score") + F.coalesce("added", F.lit(0.0))).alias("score"),
+    weights = written(backoff_weights(evaluated), "katz-weights")
+    return add_weights(evaluated, weights).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(known[0].tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )

@@ -101,7 +101,7 @@ def packed(values: np.ndarray) -> bytes:
 
     Bytes of the same significance are put together first, as the high ones are mostly zero.
     """
-    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -138,7 +139,7 @@ def _ranges(sorted_hashes: np.ndarray, bits: int) -> np.ndarray:
 
 
 def count_grams(blocks: DataFrame, order: int, bits: int) -> DataFrame:
-    """Count the n-grams of the training documents of all blocks, up to `order` words.
+    """Count the n-grams of `order` words in the training documents of all blocks.
 
     Rows of kind `table` hold the n-grams of a range with their counts; rows of kind `answer`
     hold, for one block and range, the counts of the block's own n-grams in order of their hash.
@@ -150,20 +151,19 @@ def count_grams(blocks: DataFrame, order: int, bits: int) -> DataFrame:
             for block in (row for at in range(batch.num_rows) for row in batch.slice(at, 1).to_pylist()):
                 grams, document, _ = _grams(block, order)
                 training = ~np.asarray(block["held_out"], dtype=bool)[document]
-                for m, hashes in enumerate(grams, 1):
-                    distinct, own = np.unique(hashes, return_inverse=True)
-                    in_held_out = np.bincount(own[~training], minlength=len(distinct)) > 0
-                    counts = (2 * np.bincount(own[training], minlength=len(distinct)) + in_held_out).astype(np.uint32)
-                    cuts = _ranges(distinct, bits)
-                    parts = [(r, a, b) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([m] * len(parts), pa.int32()), pa.array([r for r, _, _ in parts], pa.int32()), pa.array([block["block"]] * len(parts)),
-                        pa.array([packed(np.diff(distinct[a:b], prepend=np.uint64(0))) for _, a, b in parts], pa.binary()),
-                        pa.array([packed(counts[a:b]) for _, a, b in parts], pa.binary()),
-                    ], ["gram_order", "range", "block", "grams", "counts"])
+                distinct, own = np.unique(grams[-1], return_inverse=True)
+                in_held_out = np.bincount(own[~training], minlength=len(distinct)) > 0
+                counts = (2 * np.bincount(own[training], minlength=len(distinct)) + in_held_out).astype(np.uint32)
+                cuts = _ranges(distinct, bits)
+                parts = [(r, a, b) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([r for r, _, _ in parts], pa.int32()), pa.array([block["block"]] * len(parts)),
+                    pa.array([packed(np.diff(distinct[a:b], prepend=np.uint64(0))) for _, a, b in parts], pa.binary()),
+                    pa.array([packed(counts[a:b]) for _, a, b in parts], pa.binary()),
+                ], ["range", "block", "grams", "counts"])
 
     def add_up(part: pa.Table) -> pa.Table:
-        m, r = part["gram_order"][0].as_py(), part["range"][0].as_py()
+        r = part["range"][0].as_py()
         grams = [np.cumsum(unpacked(g.as_py(), np.uint64)) for g in part["grams"]]
         distinct, own = np.unique(np.concatenate(grams), return_inverse=True)
         sent = np.concatenate([unpacked(c.as_py(), np.uint32) for c in part["counts"]])
@@ -176,14 +176,14 @@ def count_grams(blocks: DataFrame, order: int, bits: int) -> DataFrame:
         summary = [int(tokens.sum()), len(tokens), *np.bincount(tokens[tokens <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)[1:].tolist()]
         n = len(answers)
         return pa.table({
-            "kind": ["table", *["answer"] * n], "gram_order": pa.array([m] * (n + 1), pa.int32()), "range": pa.array([r] * (n + 1), pa.int32()),
+            "kind": ["table", *["answer"] * n], "gram_order": pa.array([order] * (n + 1), pa.int32()), "range": pa.array([r] * (n + 1), pa.int32()),
             "block": pa.array([None, *part["block"].to_pylist()], pa.string()),
             "grams": pa.array([packed(np.diff(distinct[seen], prepend=np.uint64(0))), *[None] * n], pa.binary()),
             "counts": pa.array([packed(counts[seen]), *answers], pa.binary()), "summary": pa.array([summary, *[None] * n], pa.list_(pa.int64())),
         })
 
-    sent = blocks.mapInArrow(send, "gram_order int, range int, block string, grams binary, counts binary")
-    return sent.groupBy("gram_order", "range").applyInArrow(add_up, COUNTS)
+    sent = blocks.mapInArrow(send, "range int, block string, grams binary, counts binary")
+    return sent.groupBy("range").applyInArrow(add_up, COUNTS)
 
 
 def statistics(counts: DataFrame, order: int) -> list[Statistics]:
@@ -321,7 +321,8 @@ def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
     blocks = written(read_blocks(docs), "katz-blocks")
     tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
     bits = (tokens // RANGE_TOKENS).bit_length()
-    counts = written(count_grams(blocks, order, bits), "katz-counts", "kind")
+    # one order at a time, so that the disks hold the exchanged n-grams of one order only
+    counts = reduce(DataFrame.unionByName, [written(count_grams(blocks, m, bits), f"katz-counts-{m}", "kind") for m in range(1, order + 1)])
     known = statistics(counts, order)
     evaluated = written(evaluate(blocks, counts, known, bits), "katz-evaluated", "kind")
     weights = written(backoff_weights(evaluated), "katz-weights")

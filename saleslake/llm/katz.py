@@ -19,7 +19,7 @@ therefore made for the histories that some held-out text contains.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -35,6 +35,7 @@ from saleslake.llm.text import lower_words, mixed_hash, packed, text_groups, unp
 START, END = np.uint64(2), np.uint64(1)
 BLOCK_TOKENS = 1_000_000
 RANGE_TOKENS = 3_000_000
+PARTS = 4  # blocks and ranges are exchanged in so many parts, one after the other, to save disk
 DISCOUNTED = 5  # counts above this are taken as they are, but for `KEPT_BACK`
 KEPT_BACK = 0.1
 
@@ -84,10 +85,12 @@ def read_blocks(docs: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
         task = TaskContext.get().partitionId()
 
         def block() -> pa.RecordBatch:
-            words, codes = np.unique(np.concatenate(hashes), return_inverse=True)
+            words, codes, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+            by_frequency = np.argsort(-times, kind="stable")  # small codes for frequent words compress best
+            codes = np.argsort(by_frequency)[codes]
             row = {
                 "block": f"{task}-{made}", "tokens": len(codes), "doc_ids": ids, "held_out": held, "lengths": [len(h) for h in hashes],
-                "dictionary": packed(np.diff(words, prepend=np.uint64(0))), "codes": packed(codes.astype(np.uint32)),
+                "dictionary": packed(words[by_frequency]), "codes": packed(codes.astype(np.uint32)),
             }
             return pa.RecordBatch.from_pylist([row], schema)
 
@@ -117,7 +120,7 @@ def _grams(block: dict, order: int) -> tuple[list[np.ndarray], np.ndarray, np.nd
     Before every document stands one position for the start of its text, of which the history
     of its first words is made.  The last array is False there.
     """
-    words = np.cumsum(unpacked(block["dictionary"], np.uint64))[unpacked(block["codes"], np.uint32)]
+    words = unpacked(block["dictionary"], np.uint64)[unpacked(block["codes"], np.uint32)]
     lengths = np.asarray(block["lengths"], dtype=np.int64)
     document = np.repeat(np.arange(len(lengths)), lengths + 1)
     first = np.cumsum(lengths + 1) - lengths - 1
@@ -249,7 +252,7 @@ def evaluate(blocks: DataFrame, counts: DataFrame, known: list[Statistics], bits
             asked_cuts, cuts = _ranges(asked, bits), _ranges(contexts, bits)
             for r, (i, j, a, b) in enumerate(zip(asked_cuts, asked_cuts[1:], cuts, cuts[1:])):
                 if j > i or b > a:
-                    data = _joined(np.diff(contexts[a:b], prepend=np.uint64(0)), left[a:b], covered[a:b])
+                    data = _joined(np.diff(contexts[a:b], prepend=np.uint64(0)), _rounded(left[a:b], 24), _rounded(covered[a:b], 16))
                     histories.append(("history", name, m, r, packed(np.diff(asked[i:j], prepend=np.uint64(0))) if j > i else None, data))
         base = np.log10((found[0] + 0.1) / (unigrams.tokens + 0.1 * (unigrams.distinct + 1)))
         total = lambda values: np.bincount(document[lasts], weights=values[lasts], minlength=len(held))
@@ -264,6 +267,11 @@ def evaluate(blocks: DataFrame, counts: DataFrame, known: list[Statistics], bits
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, EVALUATED)
 
 
+def _rounded(values: np.ndarray, bits: int) -> np.ndarray:
+    """The values without their last `bits` of 52 binary places, which are then nothing to store."""
+    return (values.view(np.uint64) + np.uint64(1 << bits - 1) >> np.uint64(bits) << np.uint64(bits)).view(np.float64)
+
+
 def _joined(*arrays: np.ndarray) -> bytes:
     """Several packed arrays in one value, each after its length in bytes."""
     return b"".join(len(data).to_bytes(4, "little") + data for data in map(packed, arrays))
@@ -309,6 +317,10 @@ def add_weights(evaluated: DataFrame, weights: DataFrame) -> DataFrame:
     return scores.groupBy("block").cogroup(weights.groupBy("block")).applyInArrow(add, SCORES)
 
 
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
+
+
 def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
     """Train on the rows that are not held out and score all: rows of (doc_id, held_out, text).
 
@@ -321,11 +333,12 @@ def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
     blocks = written(read_blocks(docs), "katz-blocks")
     tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
     bits = (tokens // RANGE_TOKENS).bit_length()
-    # one order at a time, so that the disks hold the exchanged n-grams of one order only
-    counts = reduce(DataFrame.unionByName, [written(count_grams(blocks, m, bits), f"katz-counts-{m}", "kind") for m in range(1, order + 1)])
+    # one order at a time, the largest first, so that the disks hold the exchanged n-grams of one order only
+    counts = _union(written(count_grams(blocks, m, bits), f"katz-counts-{m}", "kind") for m in range(order, 0, -1))
     known = statistics(counts, order)
-    evaluated = written(evaluate(blocks, counts, known, bits), "katz-evaluated", "kind")
-    weights = written(backoff_weights(evaluated), "katz-weights")
+    part = lambda column, i: F.pmod(F.xxhash64(column), F.lit(PARTS)) == i
+    evaluated = _union(written(evaluate(blocks.where(part("block", i)), counts.where(part("block", i)), known, bits), "katz-evaluated", "kind") for i in range(PARTS))
+    weights = _union(written(backoff_weights(evaluated.where(part("range", i))), "katz-weights") for i in range(PARTS))
     return add_weights(evaluated, weights).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(known[0].tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )

@@ -8,19 +8,41 @@ the sources to their target weights, and turn the texts into tokens.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.llm import bpe, jaccard, mixture, quality_model, secret_scan
 from saleslake.llm.text import written
 
+DOCUMENT = ["doc_id", "text", "lang", "source", "n_chars"]
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """Keep further columns of the documents out of a stage's way, which may use the same names."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        further = [c for c in docs.columns if c not in DOCUMENT]
+        if not further:
+            return stage(spark, docs, sf_dir)
+        held = docs.select(*[c for c in docs.columns if c in DOCUMENT], F.struct(*further).alias("further"))
+        return stage(spark, held, sf_dir).select(*[F.col("further")[c].alias(c) if c in further else c for c in docs.columns])
+
+    return run_stage
+
 
+@keeps_columns
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score is at least 0.5, by a model learned from the labels."""
     model = quality_model.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return quality_model.score(docs, model).where("score >= 0.5").select(docs.columns)
 
 
+@keeps_columns
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
     rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))  # ids may repeat; equal rows are one document
@@ -29,11 +51,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return rows.join(first.select("row"), "row", "left_semi").dropDuplicates(["row"]).select(docs.columns)
 
 
+@keeps_columns
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with the secrets in their texts replaced."""
     return secret_scan.redact(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+@keeps_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources come to their target weights."""
     return mixture.repeat(mixture.mix(mixture.sized(docs))).select(docs.columns)

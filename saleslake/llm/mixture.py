@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from saleslake.llm.text import count_words
 
 SALTS = 64
+WORKING = ["_order", "_class", "_salt", "_rank", "_before", "_rate", "_s", "_s2", "_c2", "_t2"]  # columns used on the way
 
 
 def cyclic_weights(sources: DataFrame, cycle: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
@@ -59,8 +60,10 @@ def mix(docs: DataFrame, key: Column | None = None, max_epochs: float = 3.0, see
     rows stay.  Null sources form one source of their own; repeated rows are rows like any other;
     documents without words are taken 0 times or more without adding words.  The same rows and
     seed give the same choice however they are partitioned.  `key` is what the seeded order of
-    equally long documents hangs on (`doc_id` unless given).
+    equally long documents hangs on (`doc_id` unless given).  Columns that already have the names
+    of added ones are replaced; other columns stay, but for those named in `WORKING`.
     """
+    docs = docs.drop("source_size", "target", "repeats", *WORKING)
     key = F.col("doc_id") if key is None else key
     sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_n"))
     targets = water_fill(cyclic_weights(sources), max_epochs).select(
@@ -89,8 +92,7 @@ def mix(docs: DataFrame, key: Column | None = None, max_epochs: float = 3.0, see
     start = F.pmod(F.xxhash64(F.lit(seed), F.col("source")), F.lit(1_000_003)) / F.lit(1_000_003.0)
     place = F.col("_before") + F.col("_rank")
     extra = F.floor(place * part + start) - F.floor((place - 1) * part + start)
-    own = ["_order", "_class", "_salt", "_rank", "_before", "_rate", "_s", "_s2", "_c2", "_t2"]
-    return placed.withColumn("repeats", (whole + extra).cast("long")).drop(*own)
+    return placed.withColumn("repeats", (whole + extra).cast("long")).drop(*WORKING)
 
 
 def repeat(mixed: DataFrame) -> DataFrame:

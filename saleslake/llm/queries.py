@@ -42,8 +42,14 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document holds secrets, and digests of the places to compare runs by."""
+    """Where each document holds secrets, and digests of the places to compare runs by.
+
+    A place is the whole match, so that of an assigned value begins with the name.
+    """
     found = secret_scan.scan(_table(spark, folder, "documents").select("doc_id", "text"))
+    rank = lambda kind: F.array_position(F.array(*[F.lit(k) for k in secret_scan.KINDS]), kind)
+    places = F.transform("secrets", lambda s: F.struct(s["match_start"].alias("start"), rank(s["kind"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
+    found = found.select("doc_id", F.array_sort(places).alias("secrets"))
     of = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select(

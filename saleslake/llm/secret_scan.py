@@ -103,13 +103,18 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
 
     Positions count code points.  A `novel` span never overlaps one of the other kinds.
     """
+    return [(kind, start, end) for kind, start, end, _ in find_matches(text)]
+
+
+def find_matches(text: str | None) -> list[tuple[str, int, int, int]]:
+    """Secrets as in `find_secrets`, each with the start of its match: an assigned value's begins with the name."""
     if not text:
         return []
-    found = [("assign", *m.span(2)) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= SHORTEST_ASSIGNED]
-    found += [("access", *m.span()) for m in ACCESS.finditer(text) if m.end() - m.start() >= SHORTEST_ACCESS]
-    found += [("hex", *m.span()) for m in HEX.finditer(text)]
+    found = [("assign", *m.span(2), m.start()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= SHORTEST_ASSIGNED]
+    found += [("access", *m.span(), m.start()) for m in ACCESS.finditer(text) if m.end() - m.start() >= SHORTEST_ACCESS]
+    found += [("hex", *m.span(), m.start()) for m in HEX.finditer(text)]
     formed, last = bytearray(len(text)), 0
-    for _, start, end in found:
+    for _, start, end, _ in found:
         formed[start:end] = b"\1" * (end - start)
     for start, end in _novel(text):
         if formed.find(1, start, end) >= 0:
@@ -117,27 +122,27 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         if start < last:  # overlapping strings are one secret
             start = found.pop()[1]
         last = max(last, end)
-        found.append(("novel", start, last))
+        found.append(("novel", start, last, start))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
 def scan(docs: DataFrame, keep_text: bool = False) -> DataFrame:
-    """Add `secrets`, an array of (kind, start, end), to the documents.
+    """Add `secrets`, an array of (kind, start, end, match_start), to the documents.
 
     Null and empty texts have none.  Without `keep_text` the text is left out.  A column named
     `secrets` is replaced.
     """
     docs = docs.drop("secrets")
     columns = [c for c in docs.columns if keep_text or c != "text"]
-    span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+    span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("match_start", pa.int64())])
     own = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(columns).schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_groups(batches):
-            found = [[dict(zip(("kind", "start", "end"), s)) for s in find_secrets(t)] for t in batch.column("text").to_pylist()]
+            found = [[dict(zip(("kind", "start", "end", "match_start"), s)) for s in find_matches(t)] for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in columns], pa.array(found, pa.list_(span))], [*columns, "secrets"])
 
-    return docs.mapInArrow(run, f"{own}, secrets array<struct<kind: string, start: bigint, end: bigint>>")
+    return docs.mapInArrow(run, f"{own}, secrets array<struct<kind: string, start: bigint, end: bigint, match_start: bigint>>")
 
 
 def redacted(text: str, spans: list[tuple[str, int, int]]) -> str:

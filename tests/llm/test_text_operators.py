@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from saleslake.llm import bpe, mixture, preferences, quality_model, rule_ledger, secret_scan, token_attribution, vector_search
+from saleslake.llm import bpe, mixture, preferences, quality_model, queries, rule_ledger, secret_scan, token_attribution, vector_search
 
 TEXT = "doc_id bigint, text string"
 ODD = [None, "", " \t\n ", "one", "é 'll  two three\r\n\r\n", "a b c d e " * 4000, "x" * 30_000, "same text", "same text"]
@@ -114,6 +115,16 @@ def test_secret_columns(odd_docs):
     assert secret_scan.redact(odd_docs).exceptAll(odd_docs).count() == 0
 
 
+def test_secret_places_are_whole_matches(spark, scratch):
+    # all values are made up for the test
+    texts = ['é Password = "0123456789abcdef0" x', "token:AKIA" + "Q7" * 8, "secret=short", "", None]
+    spark.createDataFrame(list(enumerate(texts)), TEXT).write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: (r.n_assign, r.n_access, r.n_hex, r.base_sha256, r.spans) for r in queries.secret_spans(spark, scratch).collect()}
+    places = ["assign:2:31,hex:14:31", "assign:0:26,access:6:26", "", "", ""]
+    counts = [(1, 0, 1), (1, 1, 0), (0, 0, 0), (0, 0, 0), (0, 0, 0)]
+    assert got == {i: (*n, sha256(p.encode()).hexdigest(), p) for i, (n, p) in enumerate(zip(counts, places))}
+
+
 def test_mixture_reaches_targets(spark):
     rng = random.Random(6)
     rows = [(i, rng.choice("aaaaaabcd") if i % 11 else None, rng.choice([0, 5, 50, 400])) for i in range(3000)]

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,4 +60,10 @@ def repeat_purchase_scores(sales: DataFrame, as_of: dt.date = dt.date(2024, 7, 1
         VectorAssembler(inputCols=FEATURES, outputCol="raw"), StandardScaler(inputCol="raw", outputCol="features", withMean=True),
         LogisticRegression(regParam=0.001, maxIter=50),
     ]).fit(known)
-    return model.transform(asked).select("customer_id", vector_to_array("probability")[1].alias("probability"))
+    # As plain columns: the fitted model refers to the session by its training summary and cannot always be sent to tasks.
+    _, scaler, classifier = model.stages
+    log_odds = F.lit(float(classifier.intercept))
+    for name, mean, spread, weight in zip(FEATURES, scaler.mean, scaler.std, classifier.coefficients):
+        if spread:
+            log_odds = log_odds + (F.col(name) - float(mean)) * float(weight / spread)
+    return asked.select("customer_id", (1 / (1 + F.exp(-log_odds))).alias("probability"))

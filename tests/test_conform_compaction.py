@@ -7,6 +7,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from saleslake.operators import conform
@@ -79,6 +80,16 @@ def test_repeat_purchases(spark, data_root):
     assert repeat_purchase_scores(sales.limit(0), as_of).count() == 0
 
 
+def test_repeat_purchases_in_a_session_that_observed_rows(spark):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    days = [dt.date(2024, 1, 1) + dt.timedelta(n) for n in range(180)]
+    rows = sale(spark, [(f"T{c}-{n}", day, f"C{c}", None, None, "Toys") for c in range(20) for n, day in enumerate(days) if (n * 7 + c) % 19 == 0 and (c % 2 or n < 60)])
+    scores = {r.customer_id: r.probability for r in repeat_purchase_scores(rows).collect()}
+    assert len(scores) == 20 and min(scores[f"C{c}"] for c in range(1, 20, 2)) > max(scores[f"C{c}"] for c in range(0, 20, 2))
+
+
 def test_rebuilding_keeps_every_transaction_once(spark, small_dir):
     raw, files, history = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("raw_transactions", "raw_files", "sales_history"))
     uploads = conform_jobs.crawl_raw_files(files)

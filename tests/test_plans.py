@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from saleslake.operators import reports as r
-from saleslake.operators.clean import clean_sales, skip_unfinished_files
+from saleslake.operators.clean import clean_sales, quarantine_rejects, skip_unfinished_files
 from saleslake.sources.partitioned import append_partitioned, scan_partitioned
 
 
@@ -62,3 +62,16 @@ def test_cleaning_cuts_copies_before_the_shuffle(spark, small_dir):
     raw = skip_unfinished_files(spark.read.parquet(f"{small_dir}/raw_transactions.parquet"))
     plan = _plan(clean_sales(raw))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_quarantine_ranks_only_repeated_ids_and_shuffles_rows_once(spark, small_dir):
+    raw = skip_unfinished_files(spark.read.parquet(f"{small_dir}/raw_transactions.parquet"))
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # shows which shuffles are reused
+    try:
+        lines = [line for line in _plan(quarantine_rejects(raw)).splitlines() if "Exchange" in line]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    made = [line for line in lines if "ReusedExchange" not in line and "hashpartitioning(_id" in line]
+    assert len(made) == 2  # the rows, and the count of each id
+    assert sum("ReusedExchange" in line for line in lines) >= 3

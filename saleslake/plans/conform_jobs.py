@@ -53,9 +53,16 @@ def rebuilt_sales(raw: DataFrame, uploads: DataFrame, history: DataFrame, proces
 
 
 def rebuild_processed_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the zone at a new location; the catalog's table moves there once it is complete."""
+    """Rebuild the zone at a new location; the catalog's table moves there once it is complete.
+
+    The rows are stored before they are dealt to days.  Writing days raises the size of all shuffle
+    partitions in its plan, and the joins would sort several such large partitions at once.
+    """
     raw, files, history = (read_table(spark, tables_dir, name) for name in ("raw_transactions", "raw_files", "sales_history"))
-    path = f"{work_dir(spark, 'rebuilt_zone')}/processed-zone"
-    append_partitioned(rebuilt_sales(raw, crawl_raw_files(files), history), path)
+    root = work_dir(spark, "rebuilt_zone")
+    path = f"{root}/processed-zone"
+    rows = rebuilt_sales(raw, crawl_raw_files(files), history)
+    rows.write.parquet(f"{root}/rows")
+    append_partitioned(spark.read.schema(rows.schema).parquet(f"{root}/rows"), path)
     register_table(spark, PROCESSED, path)
     return scan_table(spark, PROCESSED).select(PROCESSED_COLUMNS)

@@ -101,6 +101,18 @@ def test_rebuilding_keeps_every_transaction_once(spark, small_dir):
     assert {r.data_source for r in zone.select("data_source").distinct().collect()} == {"raw_zone", "raw_zone_backfill", "branch_uploads"}
 
 
+def test_rebuilt_rows_are_stored_before_they_are_dealt_to_days(spark, small_dir, monkeypatch):
+    plans = []
+
+    def append(rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        append_partitioned(rows, path)
+
+    monkeypatch.setattr(conform_jobs, "append_partitioned", append)
+    assert conform_jobs.rebuild_processed_zone(spark, small_dir).count() > 0
+    assert len(plans) == 1 and "Join" not in plans[0] and "Window" not in plans[0]
+
+
 def test_only_days_with_small_files_are_merged(spark, small_dir, scratch):
     sales, table = spark.read.parquet(f"{small_dir}/sales_history.parquet").where("year = 2024 and month = 1"), "retail_sales_db.compacted_by_size"
     append_partitioned(sales, f"{scratch}/zone")

@@ -13,12 +13,14 @@ each of its segments, and only sets that meet under a key are compared element b
 * Small sets use about H / 2 segments and also file each segment with one element left out, so
   that segments which differ by a single element meet as well.
 
-Equal sets are put together first and take part once.  Within a key, one set is first compared
-with all others, then another with those that are not in its group yet, and at last all that are
-still apart, each pair under one of the first keys that it shares.  Pairs whose sizes and parity
-bits rule out enough common elements are left out before any elements are fetched.  Groups of
-thousands of near copies so need about one comparison per document, and no link between groups is
-missed.
+Equal sets are put together first and take part once.  A set with more rare elements than similar
+sets may lack shares a rare one with each of them.  Its partners are found by these elements, and it
+leaves the keys, where it would meet every copy of a passage that it contains.  Within a key, the set
+with the fewest rare elements is then compared with all others, another with those that are not in
+its group yet, and at last all that are still apart, each pair under one of the first keys that it
+shares.  Pairs whose sizes and parity bits rule out enough common elements are left out before any
+elements are fetched.  Groups of thousands of near copies so need about one comparison per document,
+and no link between groups is missed.
 
 The number of links of each document needs every pair of different sets in a group.  It is counted
 on request, in blocks of sets that are compared by separate tasks; no pair becomes a row.
@@ -42,6 +44,7 @@ PIVOT_ROUNDS = 2
 BLOCK_TOKENS = 400_000  # a task holds several arrays of this length
 BLOCK_SETS = 2048  # sets of one group that are compared with as many others at once
 BLOCK_ELEMENTS = 2_000_000  # and how many elements they have at most, but for a single larger set
+RARE = 8  # sets that hold a rare element, at most
 EARLIER = 16  # keys of a set that are looked at to see whether a pair was tried before
 SMALL = 100  # sets up to this size file one-deletion neighbourhoods
 
@@ -275,6 +278,40 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
+def list_elements(sets: DataFrame) -> DataFrame:
+    """A row (set_key, element) for each element of each set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, elements in zip(batch.column("set_key").to_pylist(), batch.column("elements")):
+                own = np.frombuffer(elements.as_py(), dtype=np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), key)), pa.array(own)], ["set_key", "element"])
+
+    return sets.select("set_key", "elements").mapInArrow(run, "set_key bigint, element bigint")
+
+
+def pairs_by_rare_elements(keys: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Find the partners of all sets that have enough rare elements to be found by them.
+
+    Returns the pairs (a, b) that may be similar, and (set_key, rare, settled) for the sets with
+    rare elements.  Every set that is similar to a settled one and shares a key with it is in a pair.
+    """
+    nth = F.row_number().over(Window.partitionBy("element").orderBy("set_key"))
+    holders = list_elements(sets).withColumn("nth", nth).where(F.col("nth") <= RARE + 1).groupBy("element").agg(F.collect_list("set_key").alias("holders"))
+    holders = holders.where(F.size("holders") <= RARE).select(F.explode("holders").alias("x"), "holders")
+    common = written(holders.select("x", F.explode("holders").alias("y")).groupBy("x", "y").agg(F.count(F.lit(1)).alias("common")), "sets-common")
+
+    sizes = sets.select("set_key", "size")
+    met = keys.join(sizes, "set_key")
+    least = met.join(met.groupBy("key").agg(F.min("size").alias("least")), "key").groupBy("set_key").agg(F.min("least").alias("least"))
+    rare = common.where("x = y").select(F.col("x").alias("set_key"), F.col("common").alias("rare")).join(sizes, "set_key").join(least, "set_key")
+    # of its elements, a set lacks at most (5 * size - 4 * other size) / 9 in a similar one, which has 4/5 of its size or more
+    rare = written(rare.withColumn("settled", 45 * F.col("rare") > 25 * F.col("size") - F.greatest(20 * F.col("least"), 16 * F.col("size"))), "sets-rare")
+    pairs = common.where("x <> y").join(rare.where("settled").withColumnRenamed("set_key", "x"), "x").join(sizes.toDF("y", "size_y"), "y")
+    pairs = pairs.where(9 * (F.col("rare") - F.col("common")) <= 5 * F.col("size") - 4 * F.col("size_y"))
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), rare.select("set_key", "rare", "settled")
+
+
 def _met(asked: DataFrame, rest: DataFrame, *conditions: Column) -> DataFrame:
     """The pairs (a, b) of the sets asked (key, x) and others under the same key that may be similar."""
     both = F.col("x.size") + F.col("size")
@@ -285,8 +322,12 @@ def _met(asked: DataFrame, rest: DataFrame, *conditions: Column) -> DataFrame:
 
 
 def pairs_with_one(rest: DataFrame, turn: int) -> DataFrame:
-    """One set of each key, another in each turn, with those under the key that are not in its group."""
-    one = F.min_by(F.struct("set_key", "component", "size", "parity"), F.xxhash64("set_key", F.lit(turn)))
+    """One set of each key, another in each turn, with those under the key that are not in its group.
+
+    The first is one with few rare elements, to which most near copies are similar.
+    """
+    order = F.xxhash64("set_key", F.lit(turn))
+    one = F.min_by(F.struct("set_key", "component", "size", "parity"), order if turn else F.struct("rare", order))
     return _met(rest.groupBy("key").agg(one.alias("x")), rest)
 
 
@@ -306,12 +347,15 @@ def pairs_apart(rest: DataFrame) -> DataFrame:
 def _grouped(keys: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, component) of all sets that are similar to another, found among sets under a common key.
 
-    In the first rounds every key has one of its sets compared with those that are not in its group
+    Sets with many rare elements are settled by these.  In the first rounds every key has one of its sets compared with those that are not in its group
     yet, another one in each round and the same for as many keys as possible.  The last round
     compares all sets that share a key and are still in different groups.
     """
-    links = tried = keys.select(F.col("set_key").alias("a"), F.col("set_key").alias("b")).limit(0)
-    groups = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    pairs, rare = pairs_by_rare_elements(keys, sets)
+    tried = written(pairs, "sets-pairs")
+    links = written(verify(tried, sets), "sets-near")
+    groups = components(links)
+    keys = keys.join(rare, "set_key", "left").where("settled is not true").select("key", "set_key", F.coalesce("rare", F.lit(0)).alias("rare"))
     for turn in range(PIVOT_ROUNDS + 1):
         placed = keys.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
         sizes = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))

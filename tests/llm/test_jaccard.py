@@ -130,3 +130,20 @@ def test_sketches_never_rule_out_similar_sets():
             possible = jaccard.may_be_similar(*packed, len(own) + len(other))
             assert possible >= jaccard.similar(own, other)
             assert not possible or changed <= size // 10 or size < 10
+
+
+def test_crowds_of_near_copies_need_few_comparisons(spark, monkeypatch):
+    """Copies of one text, a third of them changed too much to be similar to any other."""
+    rng = random.Random(12)
+    base = [f"v{i}" for i in range(400)]
+    texts = []
+    for i in range(90):
+        copy = list(base)
+        for at in rng.sample(range(400), rng.randint(11, 14) if i % 3 == 0 else rng.randint(0, 3)):
+            copy[at] = f"w{rng.random()}"
+        texts.append((i, " ".join(copy)))
+    tried, verify = [], jaccard.verify
+    monkeypatch.setattr(jaccard, "verify", lambda pairs, sets: tried.append(pairs.count()) or verify(pairs, sets))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.link(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()}
+    assert got == direct(texts)
+    assert sum(tried) < 2 * len(texts)

@@ -30,7 +30,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.llm.text import lower_words, mixed_hash, packed, text_groups, unpacked, word_hashes, written
+from saleslake.llm.text import free_space, lower_words, mixed_hash, packed, stored, text_groups, unpacked, word_hashes, written
+from saleslake.session import work_dir
 
 START, END = np.uint64(2), np.uint64(1)
 BLOCK_TOKENS = 1_000_000
@@ -330,15 +331,25 @@ def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
     counts as false.  Without any training text every probability is 1 for the unknown word.
     """
     docs = docs.select("doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), "text")
-    blocks = written(read_blocks(docs), "katz-blocks")
+    spark = docs.sparkSession
+    part = lambda column: F.pmod(F.xxhash64(column), F.lit(PARTS)).cast("int")
+    blocks_path = work_dir(spark, "katz-blocks")
+    blocks = stored(read_blocks(docs).withColumn("part", part("block")), blocks_path, "part")
     tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
     bits = (tokens // RANGE_TOKENS).bit_length()
     # one order at a time, the largest first, so that the disks hold the exchanged n-grams of one order only
-    counts = _union(written(count_grams(blocks, m, bits), f"katz-counts-{m}", "kind") for m in range(order, 0, -1))
+    counts_paths = {m: work_dir(spark, f"katz-counts-{m}") for m in range(order, 0, -1)}
+    counts = _union(stored(count_grams(blocks, m, bits).withColumn("part", part("block")), path, "kind", "part") for m, path in counts_paths.items())
     known = statistics(counts, order)
-    part = lambda column, i: F.pmod(F.xxhash64(column), F.lit(PARTS)) == i
-    evaluated = _union(written(evaluate(blocks.where(part("block", i)), counts.where(part("block", i)), known, bits), "katz-evaluated", "kind") for i in range(PARTS))
-    weights = _union(written(backoff_weights(evaluated.where(part("range", i))), "katz-weights") for i in range(PARTS))
+    scored = []
+    for i in range(PARTS):
+        own = F.col("part") == i
+        scored.append(written(evaluate(blocks.where(own), counts.where(own), known, bits), "katz-evaluated", "kind"))
+        # blocks and the counts sent back to them are of no use once they are scored; the tables of n-grams stay
+        for path in (f"{blocks_path}/part={i}", *(f"{path}/kind=answer/part={i}" for path in counts_paths.values())):
+            free_space(spark, path)
+    evaluated = _union(scored)
+    weights = _union(written(backoff_weights(evaluated.where(part("range") == i)), "katz-weights") for i in range(PARTS))
     return add_weights(evaluated, weights).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(known[0].tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )

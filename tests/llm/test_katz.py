@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -87,3 +88,13 @@ def test_the_query_uses_two_words_of_context(spark, scratch):
     scores = lambda found: {r.doc_id: round(r.score, 9) for r in found.collect()}
     got = scores(queries.katz_scores(spark, scratch))
     assert got == scores(katz.score_texts(docs, order=3)) != scores(katz.score_texts(docs, order=2))
+
+
+def test_only_the_model_stays_on_disk(spark, rows, scratch, monkeypatch):
+    """Blocks and the counts sent back to them are emptied once scored; the tables of n-grams are kept."""
+    monkeypatch.setattr(katz, "work_dir", lambda spark, name: f"{scratch}/{name}")
+    scores = katz.score_texts(spark.createDataFrame(rows, "doc_id bigint, held_out boolean, text string").repartition(6), 2)
+    assert scores.count() == len(rows)
+    stored = lambda pattern: sum(spark.read.parquet(str(path)).count() for path in Path(scratch).glob(pattern))
+    assert stored("katz-blocks/**/*.parquet") == stored("katz-counts-*/kind=answer/**/*.parquet") == 0
+    assert stored("katz-counts-*/kind=table/**/*.parquet") == 2

@@ -147,3 +147,17 @@ def test_crowds_of_near_copies_need_few_comparisons(spark, monkeypatch):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.link(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()}
     assert got == direct(texts)
     assert sum(tried) < 2 * len(texts)
+
+
+def test_sets_with_rare_elements_are_settled_by_them(spark):
+    """Of sets with a common part, those with much of their own leave the keys, and only similar ones are paired."""
+    rng = np.random.default_rng(13)
+    draw = lambda n: rng.integers(0, 1 << 62, n, dtype=np.uint64)
+    common = draw(60)
+    sets = [np.concatenate([common, draw(40)]) for _ in range(20)]
+    sets.append(np.concatenate([sets[0][:95], draw(5)]))
+    rows = [(i, bytearray(s.tobytes()), len(s)) for i, s in enumerate(sets)]
+    keys = spark.createDataFrame([(1, i) for i in range(len(sets))], "key bigint, set_key bigint")
+    pairs, rare = jaccard.pairs_by_rare_elements(keys, spark.createDataFrame(rows, "set_key bigint, elements binary, size bigint"))
+    assert [tuple(p) for p in pairs.collect()] == [(0, 20)]
+    assert rare.where("settled").count() == len(sets)

@@ -34,7 +34,7 @@ from saleslake.llm.text import free_space, lower_words, mixed_hash, packed, stor
 from saleslake.session import work_dir
 
 START, END = np.uint64(2), np.uint64(1)
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 600_000  # a task holds some twenty arrays of this length
 RANGE_TOKENS = 3_000_000
 PARTS = 4  # blocks and ranges are exchanged in so many parts, one after the other, to save disk
 DISCOUNTED = 5  # counts above this are taken as they are, but for `KEPT_BACK`
@@ -123,7 +123,7 @@ def _grams(block: dict, order: int) -> tuple[list[np.ndarray], np.ndarray, np.nd
     """
     words = unpacked(block["dictionary"], np.uint64)[unpacked(block["codes"], np.uint32)]
     lengths = np.asarray(block["lengths"], dtype=np.int64)
-    document = np.repeat(np.arange(len(lengths)), lengths + 1)
+    document = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths + 1)
     first = np.cumsum(lengths + 1) - lengths - 1
     real = np.ones(len(document), dtype=bool)
     real[first] = False
@@ -154,8 +154,9 @@ def count_grams(blocks: DataFrame, order: int, bits: int) -> DataFrame:
         for batch in batches:
             for block in (row for at in range(batch.num_rows) for row in batch.slice(at, 1).to_pylist()):
                 grams, document, _ = _grams(block, order)
+                del grams[:-1]
                 training = ~np.asarray(block["held_out"], dtype=bool)[document]
-                distinct, own = np.unique(grams[-1], return_inverse=True)
+                distinct, own = np.unique(grams.pop(), return_inverse=True)
                 in_held_out = np.bincount(own[~training], minlength=len(distinct)) > 0
                 counts = (2 * np.bincount(own[training], minlength=len(distinct)) + in_held_out).astype(np.uint32)
                 cuts = _ranges(distinct, bits)
@@ -168,13 +169,12 @@ def count_grams(blocks: DataFrame, order: int, bits: int) -> DataFrame:
 
     def add_up(part: pa.Table) -> pa.Table:
         r = part["range"][0].as_py()
-        grams = [np.cumsum(unpacked(g.as_py(), np.uint64)) for g in part["grams"]]
-        distinct, own = np.unique(np.concatenate(grams), return_inverse=True)
-        sent = np.concatenate([unpacked(c.as_py(), np.uint32) for c in part["counts"]])
+        distinct, own = np.unique(np.concatenate([np.cumsum(unpacked(g.as_py(), np.uint64)) for g in part["grams"]]), return_inverse=True)
+        sent = [unpacked(c.as_py(), np.uint32) for c in part["counts"]]
+        ends, sent = np.cumsum([len(c) for c in sent]).tolist(), np.concatenate(sent)
         counts = np.bincount(own, weights=sent >> 1).astype(np.int64)
         answered = 2 * counts + (np.bincount(own, weights=sent & 1) > 0)
-        ends = np.cumsum([len(g) for g in grams])
-        answers = [packed(answered[own[end - len(g) : end]]) for end, g in zip(ends, grams)]
+        answers = [packed(answered[own[a:b]]) for a, b in zip([0, *ends], ends)]
         seen = counts > 0
         tokens = counts[seen & (distinct != START)]
         summary = [int(tokens.sum()), len(tokens), *np.bincount(tokens[tokens <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)[1:].tolist()]
@@ -226,7 +226,8 @@ def evaluate(blocks: DataFrame, counts: DataFrame, known: list[Statistics], bits
         seen_mass = unigrams.discounted(found[0]) * found[0] / max(unigrams.tokens, 1)
         # all unknown words together get what the discounts on single words leave
         share = np.where(found[0] > 0, seen_mass, unigrams.unseen)
-        log, shares = np.log10(share), {}
+        shares = {}
+        del back, seen_mass
         waiting = np.zeros((order + 1, len(document)), dtype=bool)
         for m in range(2, order + 1):
             count, history = found[m - 1], np.concatenate([[0], found[m - 2][:-1]])
@@ -242,7 +243,7 @@ def evaluate(blocks: DataFrame, counts: DataFrame, known: list[Statistics], bits
             waiting[2 : m] &= ~seen  # a token seen after the longer history needs no weight of a shorter one
             waiting[m] = ~seen & real & (history > 0)
             share = np.where(seen, longer, share)
-            log = np.where(seen, np.log10(np.where(seen, longer, 1.0)), log)
+            del count, history, context, seen, discounted, longer, learned, at  # each is as long as the block
         histories, places, weights, n_asked = [], [], [], 0
         for m, (contexts, left, covered) in shares.items():
             at = np.flatnonzero(waiting[m])
@@ -257,7 +258,7 @@ def evaluate(blocks: DataFrame, counts: DataFrame, known: list[Statistics], bits
                     histories.append(("history", name, m, r, packed(np.diff(asked[i:j], prepend=np.uint64(0))) if j > i else None, data))
         base = np.log10((found[0] + 0.1) / (unigrams.tokens + 0.1 * (unigrams.distinct + 1)))
         total = lambda values: np.bincount(document[lasts], weights=values[lasts], minlength=len(held))
-        scores = (block["doc_ids"], held, block["lengths"], total(found[0] > 0), total(base), total(log))
+        scores = (block["doc_ids"], held, block["lengths"], total(found[0] > 0), total(base), total(np.log10(share)))
         waits = (np.concatenate(x).astype(np.uint32) if x else np.zeros(0, np.uint32) for x in (places, weights))
         data = _joined(*(np.asarray(x, dtype=kind) for x, kind in zip(scores, SCORE_TYPES)), *waits)
         columns = zip(("scores", name, None, None, None, data), *histories)

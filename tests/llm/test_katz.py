@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from pathlib import Path
+from unittest.mock import MagicMock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from saleslake.llm import katz, queries
@@ -98,3 +102,25 @@ def test_only_the_model_stays_on_disk(spark, rows, scratch, monkeypatch):
     stored = lambda pattern: sum(spark.read.parquet(str(path)).count() for path in Path(scratch).glob(pattern))
     assert stored("katz-blocks/**/*.parquet") == stored("katz-counts-*/kind=answer/**/*.parquet") == 0
     assert stored("katz-counts-*/kind=table/**/*.parquet") == 2
+
+
+def test_a_block_is_scored_in_little_memory():
+    """A block of the usual size, made up of random words; two or more are scored on a machine at once."""
+    rng, lengths = np.random.default_rng(1), [katz.BLOCK_TOKENS // 1000] * 1000
+    words, codes = rng.integers(3, 1 << 63, 50_000).astype(np.uint64), rng.zipf(1.3, sum(lengths)) % 50_000
+    block = {
+        "block": "0-0", "tokens": len(codes), "doc_ids": [*range(1000)], "held_out": [i % 10 == 0 for i in range(1000)], "lengths": lengths,
+        "dictionary": katz.packed(words), "codes": katz.packed(codes.astype(np.uint32)),
+    }
+    answers = [katz.packed(np.full(len(np.unique(grams)), 5)) for grams in katz._grams(block, 3)[0]]  # each was seen twice, and is held out too
+    answers = pa.table({"gram_order": [1, 2, 3], "range": [0, 0, 0], "counts": answers})
+    blocks, known = MagicMock(), [katz.Statistics(10**6, 10**5, np.full(katz.DISCOUNTED + 1, 0.5), 0.1)] * 3
+    katz.evaluate(blocks, MagicMock(), known, 0)
+    score = blocks.groupBy.return_value.cogroup.return_value.applyInArrow.call_args[0][0]
+    own = pa.Table.from_pylist([block])
+    tracemalloc.start()
+    try:
+        assert score(own, answers).num_rows == 3
+        assert tracemalloc.get_traced_memory()[1] < 120e6
+    finally:
+        tracemalloc.stop()

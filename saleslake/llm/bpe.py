@@ -31,7 +31,7 @@ from saleslake.llm.text import text_groups
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-REMEMBERED = 250_000  # words that a process keeps with their ids
+REMEMBERED = 100_000  # words that a task keeps with their ids, or a few more
 PIECE_BYTES = 2 << 20  # of text that is encoded at once
 AT_ONCE = 24  # from this size on, a bucket's merges are done as arrays; the result is the same
 
@@ -257,11 +257,16 @@ def encode(docs: DataFrame, path: str | None = None, keep_text: bool = True) ->
     schema = docs.select(columns).withColumn("token_ids", F.array().cast("array<int>")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used = None
         for batch in text_groups(batches, PIECE_BYTES):
-            packed = encoder(path).encode_packed(batch.column("text").to_pylist())
+            used = encoder(path)
+            packed = used.encode_packed(batch.column("text").to_pylist())
             ends = np.cumsum([0, *map(len, packed)]) // 4
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in columns], ids], [*columns, "token_ids"])
+        if used:
+            used.known.clear()  # the process lives on and needs its memory for other work
+            pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(run, schema)
 

@@ -175,11 +175,11 @@ def count_keys(blocks: DataFrame, bits: int) -> DataFrame:
             ], ["range", "block", "keys", "counts"])
 
     def add_up(part: pa.Table) -> pa.Table:
-        keys = [np.cumsum(unpacked(k.as_py(), np.uint64)) for k in part["keys"]]
-        _, own = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.bincount(own, weights=np.concatenate([unpacked(c.as_py(), np.uint32) for c in part["counts"]])).astype(np.int64)
-        ends = np.cumsum([len(k) for k in keys])
-        return pa.table({"range": part["range"], "block": part["block"], "counts": pa.array([packed(counts[own[e - len(k) : e]]) for e, k in zip(ends, keys)], pa.binary())})
+        own = np.unique(np.concatenate([np.cumsum(unpacked(k.as_py(), np.uint64)) for k in part["keys"]]), return_inverse=True)[1]
+        sent = [unpacked(c.as_py(), np.uint32) for c in part["counts"]]
+        ends = np.cumsum([len(c) for c in sent]).tolist()
+        counts = np.bincount(own, weights=np.concatenate(sent)).astype(np.int64)
+        return pa.table({"range": part["range"], "block": part["block"], "counts": pa.array([packed(counts[own[a:b]]) for a, b in zip([0, *ends], ends)], pa.binary())})
 
     sent = blocks.mapInArrow(send, "range int, block string, keys binary, counts binary")
     return sent.groupBy("range").applyInArrow(add_up, "range int, block string, counts binary")
